@@ -91,11 +91,12 @@ def fact_match(matches: DataFrame) -> DataFrame:
     return matches.select(*FACT_MATCH_COLUMNS)
 
 
-def team_sides(matches: DataFrame) -> DataFrame:
+def team_sides(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each counted match from both teams' sides, from one scan of the matches.
 
     Points come from the official winner: 3 for a win, 1 for a draw, 0 otherwise,
-    so a null or unknown winner gives both sides 0. Null goals stay null.
+    so a null or unknown winner gives both sides 0. Null goals stay null. `carry`
+    names further match columns kept on both rows.
     """
     counted = matches.where(F.col("status").isin(*COUNTED_STATUSES))
     home = F.struct(
@@ -113,7 +114,7 @@ def team_sides(matches: DataFrame) -> DataFrame:
         side_points(F.col("winner"), "AWAY").alias("points"),
     )
     return counted.select(
-        "match_id", "competition_id", "season_id", "matchday", F.inline(F.array(home, away))
+        "match_id", "competition_id", "season_id", "matchday", *carry, F.inline(F.array(home, away))
     ).select(
         "match_id",
         "side",
@@ -124,6 +125,7 @@ def team_sides(matches: DataFrame) -> DataFrame:
         "goals_for",
         "goals_against",
         "points",
+        *carry,
     )
 
 

@@ -42,14 +42,18 @@ STAGE_MATCHES_COLUMNS = [
 ]
 
 
-def stage_matches(bronze: DataFrame) -> DataFrame:
+def stage_matches(bronze: DataFrame, extra_text_fields: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per bronze row, nothing filtered.
 
     The kickoff is the UTC wall clock without zone; text that is not a timestamp
     fails the job. Ids and scores read as integers (null when not integers; negative
-    values kept); winner and duration stay text.
+    values kept); winner and duration stay text. `extra_text_fields` adds top-level
+    payload fields as text columns from the same parse.
     """
-    p = F.from_json("payload", PAYLOAD_MATCH_SCHEMA)
+    schema = PAYLOAD_MATCH_SCHEMA
+    for name in extra_text_fields:
+        schema = schema.add(name, "string")
+    p = F.from_json("payload", schema)
     return bronze.select(
         "match_id",
         strict_wall_clock(F.col("utc_date"), "utcDate").alias("kickoff"),
@@ -73,6 +77,7 @@ def stage_matches(bronze: DataFrame) -> DataFrame:
         int_from_text(F.col("p.score.fullTime.away"), "int").alias("away_goals"),
         int_from_text(F.col("p.score.halfTime.home"), "int").alias("ht_home_goals"),
         int_from_text(F.col("p.score.halfTime.away"), "int").alias("ht_away_goals"),
+        *[F.col("p").getField(name).alias(name) for name in extra_text_fields],
     )
 
 

@@ -183,3 +183,36 @@ def literal_time(value: datetime):
     if value.tzinfo is None:
         value = value.replace(tzinfo=timezone.utc)
     return F.lit(value).cast("timestamp")
+
+
+SNAPSHOT_LOG_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("snapshot", StringType()),
+        StructField("logged_at", TimestampType()),
+    ]
+)
+
+
+def snapshot_log_name(table: str) -> str:
+    return f"{table}_log"
+
+
+def current_snapshot(warehouse: Warehouse, table: str) -> str | None:
+    """Id of the latest committed snapshot of a merged table, or None before the first merge."""
+    log = warehouse.read_or_empty(snapshot_log_name(table), SNAPSHOT_LOG_SCHEMA)
+    return log.agg(F.max("snapshot")).first()[0]
+
+
+def read_snapshot(warehouse: Warehouse, table: str, schema: StructType) -> DataFrame:
+    """The latest committed snapshot of a merged table; empty before the first merge.
+
+    A merged table is rewritten as a whole new snapshot folder, and the snapshot
+    becomes visible only once its log rows are written, so a merge that stops half
+    way leaves the previous snapshot in place.
+    """
+    snapshot = current_snapshot(warehouse, table)
+    if snapshot is None:
+        return warehouse.spark.createDataFrame([], schema)
+    return warehouse.read(f"{table}/snapshot={snapshot}", schema)
