@@ -520,3 +520,18 @@ def plan_downloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missing_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.missing_partitions(read_competitions(spark, source_dir), read_landing_files(spark, source_dir))
+
+
+# Export.
+
+
+def export_match_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write bronze as one JSON envelope per league and season plus the manifest; read them back."""
+    from touchline.plans import export
+
+    warehouse = loaded_warehouse(spark, source_dir)
+    out_dir = warehouse.path("export")
+    export.export_match_files(
+        warehouse.bronze(), coverage.available_seasons(read_season_probes(spark, source_dir)), out_dir
+    )
+    return export.read_exported_envelopes(spark, out_dir)

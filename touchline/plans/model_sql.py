@@ -320,3 +320,8 @@ SELECT (SELECT count(*) FROM match_records) AS landed_rows,
 PARTITION_SLICE_SQL = _q(
     "SELECT match_id, utc_date, status, matchday FROM bronze WHERE file_league = 'RGA' AND file_season = '2024'"
 )
+
+EXPORT_MATCH_FILES_SQL = _q(
+    """SELECT file_league, file_season, count(*) AS n_matches, count(DISTINCT match_id) AS n_distinct_ids
+FROM bronze GROUP BY ALL"""
+)

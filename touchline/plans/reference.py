@@ -48,6 +48,7 @@ REFERENCE_SQL: dict[str, str] = {
     "quality_report": model_sql.QUALITY_REPORT_SQL,
     "row_count_reconciliation": model_sql.ROW_COUNT_RECONCILIATION_SQL,
     "partition_slice": model_sql.PARTITION_SLICE_SQL,
+    "export_match_files": model_sql.EXPORT_MATCH_FILES_SQL,
     "matches_by_partition": profiling_sql.MATCHES_BY_PARTITION_SQL,
     "distinct_statuses": profiling_sql.DISTINCT_STATUSES_SQL,
     "update_lag_percentile": profiling_sql.UPDATE_LAG_PERCENTILE_SQL,
