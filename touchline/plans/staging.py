@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.functions import (
     int_from_text,
@@ -50,9 +51,9 @@ def stage_matches(bronze: DataFrame, extra_text_fields: tuple[str, ...] = ()) ->
     values kept); winner and duration stay text. `extra_text_fields` adds top-level
     payload fields as text columns from the same parse.
     """
-    schema = PAYLOAD_MATCH_SCHEMA
-    for name in extra_text_fields:
-        schema = schema.add(name, "string")
+    schema = StructType(
+        PAYLOAD_MATCH_SCHEMA.fields + [StructField(name, StringType()) for name in extra_text_fields]
+    )
     p = F.from_json("payload", schema)
     return bronze.select(
         "match_id",
