@@ -1,4 +1,9 @@
-"""The seventeen warehouse checks over the model, and their report."""
+"""The seventeen warehouse checks over the marts, and their report.
+
+Each function takes an object exposing the marts as attributes: the written
+tables (`touchline.plans.marts.PublishedMarts`) or their lazy definitions
+(`touchline.plans.model.Model`).
+"""
 
 from __future__ import annotations
 
@@ -16,7 +21,6 @@ from touchline.operators.quality import (
     check_unique,
     count_nulls,
 )
-from touchline.plans.model import Model
 
 # Accepted results and statuses of a staged match.
 ACCEPTED_WINNERS = ("AWAY_TEAM", "DRAW", "HOME_TEAM")
@@ -25,7 +29,7 @@ ACCEPTED_STATUSES = COUNTED_STATUSES
 SCORE_COLUMNS = ("home_goals", "away_goals", "ht_home_goals", "ht_away_goals")
 
 
-def key_columns(model: Model) -> list[tuple[str, str, DataFrame]]:
+def key_columns(model) -> list[tuple[str, str, DataFrame]]:
     """The five mart keys that must be unique and not null."""
     return [
         ("dim_league", "competition_id", model.dim_league),
@@ -36,7 +40,7 @@ def key_columns(model: Model) -> list[tuple[str, str, DataFrame]]:
     ]
 
 
-def relationships(model: Model) -> list[tuple[str, DataFrame, str]]:
+def relationships(model) -> list[tuple[str, DataFrame, str]]:
     """Match-fact foreign keys and the dimension key each must exist in."""
     return [
         ("competition_id", model.dim_league, "competition_id"),
@@ -50,31 +54,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def unique_keys(model: Model) -> DataFrame:
+def unique_keys(model) -> DataFrame:
     return _union([check_unique(df, t, c) for t, c, df in key_columns(model)])
 
 
-def not_null_keys(model: Model) -> DataFrame:
+def not_null_keys(model) -> DataFrame:
     return _union([check_not_null(df, t, c) for t, c, df in key_columns(model)])
 
 
-def orphan_keys(model: Model) -> DataFrame:
+def orphan_keys(model) -> DataFrame:
     return _union(
         [check_relationship(model.fact_match, fk, parent, pk) for fk, parent, pk in relationships(model)]
     )
 
 
-def accepted_values(model: Model) -> DataFrame:
-    return check_accepted_values(model.stage_matches, "winner", ACCEPTED_WINNERS).unionByName(
-        check_accepted_values(model.stage_matches, "status", ACCEPTED_STATUSES)
+def accepted_values(model) -> DataFrame:
+    """Result and status values outside their lists; the match fact carries the staged values."""
+    return check_accepted_values(model.fact_match, "winner", ACCEPTED_WINNERS).unionByName(
+        check_accepted_values(model.fact_match, "status", ACCEPTED_STATUSES)
     )
 
 
-def negative_scores(model: Model) -> DataFrame:
+def negative_scores(model) -> DataFrame:
     return check_non_negative(model.fact_match, "match_id", SCORE_COLUMNS)
 
 
-def quality_report(model: Model) -> DataFrame:
+def quality_report(model) -> DataFrame:
     """Seventeen rows: check_name, table_name, column_name, failures, passed."""
 
     def row(check: str, table: str, column: str, failures: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def quality_report(model: Model) -> DataFrame:
         orphans = check_relationship(model.fact_match, fk, parent, pk)
         parts.append(row("relationship", "fact_match", fk, orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))))
     for column, values in (("winner", ACCEPTED_WINNERS), ("status", ACCEPTED_STATUSES)):
-        outside = check_accepted_values(model.stage_matches, column, values)
+        outside = check_accepted_values(model.fact_match, column, values)
         parts.append(row("accepted_values", "stage_matches", column, outside.agg(F.count(F.lit(1)).alias("failures"))))
     parts.append(row("non_negative", "fact_match", "goals", negative_scores(model).agg(F.count(F.lit(1)).alias("failures"))))
     return _union(parts).withColumn("passed", F.col("failures") == 0)

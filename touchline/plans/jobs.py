@@ -47,6 +47,12 @@ def model(spark: SparkSession, source_dir: str) -> Model:
     return Model(warehouse.bronze(), read_league_names(spark, source_dir))
 
 
+def published(spark: SparkSession, source_dir: str) -> marts.PublishedMarts:
+    """The written marts of `source_dir`, rebuilt first if bronze or the seed changed."""
+    warehouse = loaded_warehouse(spark, source_dir)
+    return marts.ensure_marts(warehouse, read_league_names(spark, source_dir))
+
+
 def ingest_match_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed match records into bronze, insert-only by match id; return bronze."""
     return loaded_warehouse(spark, source_dir).bronze()
@@ -243,34 +249,34 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def team_sides(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).team_sides
+    return published(spark, source_dir).team_sides
 
 
 # Checks.
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.unique_keys(model(spark, source_dir))
+    return checks.unique_keys(published(spark, source_dir))
 
 
 def check_not_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.not_null_keys(model(spark, source_dir))
+    return checks.not_null_keys(published(spark, source_dir))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.orphan_keys(model(spark, source_dir))
+    return checks.orphan_keys(published(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.accepted_values(model(spark, source_dir))
+    return checks.accepted_values(published(spark, source_dir))
 
 
 def check_non_negative_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.negative_scores(model(spark, source_dir))
+    return checks.negative_scores(published(spark, source_dir))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.quality_report(model(spark, source_dir))
+    return checks.quality_report(published(spark, source_dir))
 
 
 def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True) -> DataFrame:
@@ -321,7 +327,7 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True)
 
 
 def season_final_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.season_final_table(model(spark, source_dir).team_sides)
+    return reports.season_final_table(published(spark, source_dir).team_sides)
 
 
 def league_table_positions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,11 +335,11 @@ def league_table_positions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def team_season_record(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.team_season_record(model(spark, source_dir).fact_match)
+    return reports.team_season_record(published(spark, source_dir).fact_match)
 
 
 def home_away_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.home_away_split(model(spark, source_dir).fact_match)
+    return reports.home_away_split(published(spark, source_dir).fact_match)
 
 
 def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,21 +347,21 @@ def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def matches_per_iso_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = published(spark, source_dir)
     return reports.matches_per_iso_week(m.fact_match, m.dim_date)
 
 
 def standings_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = published(spark, source_dir)
     return reports.standings_invariants(m.fact_match, m.fact_standings)
 
 
 def renamed_teams(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.renamed_teams(model(spark, source_dir).dim_team)
+    return reports.renamed_teams(published(spark, source_dir).dim_team)
 
 
 def winner_score_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.winner_score_mismatch(model(spark, source_dir).fact_match)
+    return reports.winner_score_mismatch(published(spark, source_dir).fact_match)
 
 
 # Current matches and corrections.

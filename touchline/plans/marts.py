@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.functions import COUNTED_STATUSES, iso_week, quarter_label, side_points
 from touchline.operators.sizing import broadcast_if_small
@@ -186,3 +187,46 @@ def build_marts(warehouse: Warehouse, bronze: DataFrame, seed: DataFrame, prefix
     spark = warehouse.spark
     counts = [(name, warehouse.read(prefix + name).count()) for name in MART_NAMES]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+MARTS_STATE = "marts_state"
+
+
+def _source_state(warehouse: Warehouse, seed: DataFrame) -> str:
+    """What the marts depend on: the latest committed load batch and a digest of the seed."""
+    batch = warehouse.load_log().agg(F.max("load_batch")).first()[0]
+    digest = seed.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.bit_xor(F.xxhash64("league_code", "display_name")), F.lit(0)).alias("h"),
+    ).first()
+    return f"{batch}|{digest.n}|{digest.h}"
+
+
+class PublishedMarts:
+    """The written marts, read as tables; team sides are derived from the written match fact."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in MART_NAMES:
+            return self.warehouse.read(name)
+        raise AttributeError(name)
+
+    @property
+    def team_sides(self) -> DataFrame:
+        return team_sides(self.warehouse.read("fact_match"))
+
+
+def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> PublishedMarts:
+    """The eight marts as written tables, rebuilt only when bronze or the seed changed since.
+
+    Checks and reports then scan columnar tables instead of parsing JSON payloads
+    again for every query.
+    """
+    state = _source_state(warehouse, seed)
+    built = warehouse.read_or_empty(MARTS_STATE, StructType([StructField("state", StringType())])).first()
+    if built is None or built.state != state:
+        build_marts(warehouse, warehouse.bronze(), seed)
+        warehouse.overwrite(MARTS_STATE, warehouse.spark.createDataFrame([(state,)], "state string").coalesce(1))
+    return PublishedMarts(warehouse)
