@@ -68,3 +68,9 @@ bronze AS (
 """
 
 BRONZE_MATCHES_SQL = BRONZE_CTE + "SELECT * FROM bronze"
+
+LOAD_REPORT_SQL = BRONZE_CTE.rstrip() + """,
+inserted AS (SELECT ord, count(*) AS n FROM firsts WHERE rn = 1 GROUP BY ord)
+SELECT l.file_name, l.fetched_at, CAST(coalesce(i.n, 0) AS BIGINT) AS n_inserted,
+       l.ord NOT IN (SELECT ord FROM accepted) AS rejected
+FROM landings l LEFT JOIN inserted i USING (ord)"""

@@ -58,6 +58,15 @@ def ingest_match_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded_warehouse(spark, source_dir).bronze()
 
 
+def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of the bronze load per landing: rows it inserted, and whether it was rejected.
+
+    Read from the load log, so repeated runs report the same landings.
+    """
+    warehouse = loaded_warehouse(spark, source_dir)
+    return warehouse.load_log().select("file_name", "fetched_at", "n_inserted", "rejected")
+
+
 def _split_at_cutoff(spark: SparkSession, source_dir: str, cutoff: datetime):
     records = read_match_records(spark, source_dir)
     return (

@@ -10,11 +10,12 @@ import datetime as dt
 import decimal
 import math
 
-from touchline.plans import coverage_sql, current_sql, model_sql, profiling_sql
+from touchline.plans import bronze_sql, coverage_sql, current_sql, model_sql, profiling_sql
 
 LANDED_TABLES = ("match_records", "landing_files", "competitions", "season_probes", "league_names")
 
 REFERENCE_SQL: dict[str, str] = {
+    "load_report": bronze_sql.LOAD_REPORT_SQL,
     "stage_matches": model_sql.STAGE_MATCHES_SQL,
     "stage_competitions": model_sql.STAGE_COMPETITIONS_SQL,
     "stage_seasons": model_sql.STAGE_SEASONS_SQL,
