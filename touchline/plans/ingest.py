@@ -127,8 +127,9 @@ def plan_load(
 ) -> LoadPlan:
     """Plan loading `records` (file_name, fetched_at, payload) against `stored_ids` (match_id).
 
-    The landing states are checkpointed, so the plan does not change when the
-    stored table is appended to afterwards.
+    The new rows are cached for the several aggregations over them. The plan's
+    file listings are fixed when it is built, so recomputing a lost partition
+    reads the same stored ids even after the stored table is appended to.
     """
     keyed = records.select(*LANDING, "payload", payload_id(F.col("payload")).alias("match_id"))
     new = keyed.join(stored_ids.select("match_id").distinct(), "match_id", "left_anti").persist()
@@ -138,7 +139,7 @@ def plan_load(
     carried = new.where(F.col("match_id").isNotNull()).groupBy(*LANDING, "match_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    repeats = carried.where(F.col("n") > 1).checkpoint()
+    repeats = carried.where(F.col("n") > 1)
     edges = (
         repeats.select(*LANDING, "match_id")
         .join(
@@ -148,7 +149,6 @@ def plan_load(
             "match_id",
         )
         .where(_earlier(F.col("j_file"), F.col("j_at"), F.col("file_name"), F.col("fetched_at")))
-        .checkpoint()
     )
 
     states = (
@@ -161,9 +161,12 @@ def plan_load(
             .otherwise(F.lit(ACCEPTED))
             .alias("state"),
         )
-        .checkpoint()
     )
     n_open = states.where(F.col("state") == OPEN).count()
+    if n_open:
+        # Rounds reuse the edges and grow the plan, so both are checkpointed.
+        edges = edges.checkpoint()
+        states = states.checkpoint()
     while n_open:
         states = _settle(states, repeats, edges).checkpoint()
         still_open = states.where(F.col("state") == OPEN).count()
