@@ -65,3 +65,28 @@ def test_export_writes_objects_with_nulls(spark, scratch):
     assert all("group" in m and m["group"] is None for m in elements)
     manifest = [open(os.path.join(r, f)).read() for r, _, fs in os.walk(f"{out}/available_seasons.json") for f in fs if f.startswith("part-")]
     assert json.loads("".join(manifest)) == {"PL": [2025, 2024]}
+
+
+def test_listing_a_landing_folder_reads_sizes(spark, scratch):
+    write(f"{scratch}/landing/a/PL_2024.json", '{"matches": []}')
+    write(f"{scratch}/landing/b/fetch_log.txt", "x" * 2048)
+    from touchline.plans.coverage import landing_inventory
+    from touchline.sources import list_landing_folder
+
+    listing = list_landing_folder(spark, f"{scratch}/landing")
+    rows = {r.file_name: r.size_kb for r in landing_inventory(listing).collect()}
+    assert rows == {"PL_2024.json": 0.0, "fetch_log.txt": 2.0}
+
+
+def test_registered_tables_answer_sql(spark, scratch):
+    from touchline.plans import jobs
+    from touchline.plans.catalog import register_tables
+    from touchline.plans.store import Warehouse
+
+    tables = write_tables(spark, f"{scratch}/tables", golden_records())
+    jobs.build_warehouse(spark, tables)
+    warehouse = Warehouse.for_source(spark, tables)
+    names = register_tables(warehouse, "golden_wh")
+    assert "golden_wh.fact_standings" in names and "bronze" in names
+    assert spark.sql("SELECT count(*) FROM golden_wh.fact_standings").first()[0] == 10
+    assert spark.sql("SELECT count(*) FROM bronze").first()[0] == 6

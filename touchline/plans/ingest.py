@@ -262,7 +262,9 @@ def load_landings(
     try:
         if report.isEmpty():
             return spark.createDataFrame([], LOAD_LOG_SCHEMA)
-        warehouse.append("bronze", inserts, partition_by=["load_batch"])
+        # Rows clustered by season and league make the files' min/max statistics selective.
+        clustered = inserts.sortWithinPartitions("file_season", "file_league", "match_id")
+        warehouse.append("bronze", clustered, partition_by=["load_batch"])
         warehouse.append("load_log", report.coalesce(1))
         return report
     finally:

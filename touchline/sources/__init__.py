@@ -1,6 +1,7 @@
 """Readers for the landed tables and files, always with declared schemas."""
 
 from touchline.sources.files import (
+    list_landing_folder,
     read_landing_files_as_stream,
     read_seed_csv,
     scan_match_files,
@@ -23,6 +24,7 @@ from touchline.sources.tables import (
 
 __all__ = [
     "COMPETITIONS_SCHEMA",
+    "list_landing_folder",
     "LANDING_FILES_SCHEMA",
     "LEAGUE_NAMES_SCHEMA",
     "MATCH_RECORDS_SCHEMA",
