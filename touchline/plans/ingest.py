@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from touchline.functions import file_league, file_season, int_from_text
+from touchline.operators.sizing import broadcast_if_small
 from touchline.plans.store import (
     LOAD_LOG_SCHEMA,
     Warehouse,
@@ -43,6 +44,9 @@ from touchline.plans.store import (
 from touchline.sources.schemas import PAYLOAD_KEYS_SCHEMA
 
 LANDING = ["file_name", "fetched_at"]
+
+# Most distinct ids a load may broadcast to find the stored ids it touches.
+BATCH_ID_BROADCAST_LIMIT = 5_000_000
 ACCEPTED, REJECTED, OPEN = "accepted", "rejected", "open"
 
 OFFENDERS_SCHEMA = StructType(
@@ -132,7 +136,14 @@ def plan_load(
     reads the same stored ids even after the stored table is appended to.
     """
     keyed = records.select(*LANDING, "payload", payload_id(F.col("payload")).alias("match_id"))
-    new = keyed.join(stored_ids.select("match_id").distinct(), "match_id", "left_anti").persist()
+    # The stored ids this batch touches. A typical batch is far smaller than the
+    # stored table: its ids are broadcast (after a size check) and probed during the
+    # scan of the stored ids, so the stored table is never shuffled.
+    batch_ids = keyed.where(F.col("match_id").isNotNull()).select("match_id").distinct()
+    touched = stored_ids.select("match_id").join(
+        broadcast_if_small(batch_ids, BATCH_ID_BROADCAST_LIMIT), "match_id", "left_semi"
+    ).distinct()
+    new = keyed.join(touched, "match_id", "left_anti").persist()
 
     landings = records.select(*LANDING).distinct()
     bad = new.where(F.col("match_id").isNull()).groupBy(*LANDING).agg(F.count(F.lit(1)).alias("n_bad"))
