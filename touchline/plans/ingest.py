@@ -206,7 +206,7 @@ def plan_load(
         bad.select(*LANDING, F.lit(None).cast("bigint").alias("match_id"), F.col("n_bad").alias("n"))
     )
 
-    accepted = states.where(F.col("state") == ACCEPTED).select(*LANDING)
+    accepted = broadcast_if_small(states.where(F.col("state") == ACCEPTED).select(*LANDING))
     first = (
         new.where(F.col("match_id").isNotNull())
         .join(accepted, LANDING, "left_semi")
@@ -249,7 +249,9 @@ def load_landings(
     spark = warehouse.spark
     load_time = load_time or now_utc()
     batch_id = new_batch_id(load_time)
-    seen = warehouse.load_log().select(*LANDING)
+    # One row per landing ever handled: broadcast when the size check allows, so the
+    # records are filtered where they are read instead of shuffled by landing.
+    seen = broadcast_if_small(warehouse.load_log().select(*LANDING))
     pending = records.join(seen, LANDING, "left_anti")
     if pending.isEmpty():
         return spark.createDataFrame([], LOAD_LOG_SCHEMA)

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.sizing import broadcast_if_small
 from touchline.plans import checks, coverage, current, marts, profiling, reports, staging
 from touchline.plans.ingest import LANDING, load_landings, payload_id, plan_load
 from touchline.plans.model import Model
@@ -455,7 +456,7 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     The two sides are aggregated separately and stacked, so no join is needed.
     """
     records = read_match_records(spark, source_dir)
-    latest = records.groupBy("file_name").agg(F.max("fetched_at").alias("latest"))
+    latest = broadcast_if_small(records.groupBy("file_name").agg(F.max("fetched_at").alias("latest")))
     flagged = records.join(latest, "file_name").select(
         (F.col("fetched_at") == F.col("latest")).alias("is_current"),
         payload_id(F.col("payload")).alias("match_id"),
