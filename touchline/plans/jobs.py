@@ -111,6 +111,7 @@ def check_load_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     empty = spark.createDataFrame([], "match_id bigint")
     now = now_utc()
     plan = plan_load(records, empty, now, new_batch_id(now))
+    plan.release()
     return plan.offenders
 
 
@@ -374,6 +375,14 @@ def winner_score_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.winner_score_mismatch(published(spark, source_dir).fact_match)
 
 
+def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.head_to_head(published(spark, source_dir).fact_match)
+
+
+def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.team_form(published(spark, source_dir).team_sides)
+
+
 # Current matches and corrections.
 
 

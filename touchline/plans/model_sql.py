@@ -325,3 +325,27 @@ EXPORT_MATCH_FILES_SQL = _q(
     """SELECT file_league, file_season, count(*) AS n_matches, count(DISTINCT match_id) AS n_distinct_ids
 FROM bronze GROUP BY ALL"""
 )
+
+HEAD_TO_HEAD_SQL = _q(
+    """SELECT competition_id, season_id, least(home_team_id, away_team_id) AS team_a,
+       greatest(home_team_id, away_team_id) AS team_b, count(*) AS matches,
+       count(*) FILTER (WHERE (winner = 'HOME_TEAM' AND home_team_id <= away_team_id)
+                           OR (winner = 'AWAY_TEAM' AND home_team_id > away_team_id)) AS team_a_wins,
+       count(*) FILTER (WHERE winner = 'DRAW') AS draws,
+       count(*) FILTER (WHERE (winner = 'AWAY_TEAM' AND home_team_id <= away_team_id)
+                           OR (winner = 'HOME_TEAM' AND home_team_id > away_team_id)) AS team_b_wins,
+       CAST(coalesce(sum(CASE WHEN home_team_id <= away_team_id THEN home_goals ELSE away_goals END), 0) AS BIGINT) AS team_a_goals,
+       CAST(coalesce(sum(CASE WHEN home_team_id <= away_team_id THEN away_goals ELSE home_goals END), 0) AS BIGINT) AS team_b_goals
+FROM fact_match
+WHERE status IN ('FINISHED', 'AWARDED') AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+GROUP BY ALL"""
+)
+
+TEAM_FORM_SQL = _q(
+    """SELECT competition_id, season_id, team_id, matchday, match_id, side, points,
+       count(*) OVER w AS form_matches, CAST(sum(points) OVER w AS BIGINT) AS form_points
+FROM team_sides
+WINDOW w AS (PARTITION BY team_id, season_id, competition_id
+             ORDER BY matchday ASC NULLS FIRST, match_id ASC NULLS FIRST
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+)

@@ -205,3 +205,64 @@ def winner_score_mismatch(matches: DataFrame) -> DataFrame:
         scored.select("match_id", "status", "winner", "home_goals", "away_goals", verdict.alias("verdict"))
         .where(~F.col("winner").eqNullSafe(F.col("verdict")))
     )
+
+
+def head_to_head(matches: DataFrame) -> DataFrame:
+    """Results between each pair of teams that met in a competition season, all legs together.
+
+    The pair is ordered (team_a is the smaller id); wins follow the official winner,
+    goals are summed with nulls skipped. Matches missing a team id are left out.
+    """
+    played = matches.where(counted() & F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
+    home_is_a = F.col("home_team_id") <= F.col("away_team_id")
+    a_won = ((F.col("winner") == "HOME_TEAM") & home_is_a) | ((F.col("winner") == "AWAY_TEAM") & ~home_is_a)
+    b_won = ((F.col("winner") == "AWAY_TEAM") & home_is_a) | ((F.col("winner") == "HOME_TEAM") & ~home_is_a)
+    return (
+        played.select(
+            *COMP_SEASON,
+            F.least("home_team_id", "away_team_id").alias("team_a"),
+            F.greatest("home_team_id", "away_team_id").alias("team_b"),
+            a_won.alias("a_won"),
+            b_won.alias("b_won"),
+            (F.col("winner") == "DRAW").alias("draw"),
+            F.when(home_is_a, F.col("home_goals")).otherwise(F.col("away_goals")).alias("a_goals"),
+            F.when(home_is_a, F.col("away_goals")).otherwise(F.col("home_goals")).alias("b_goals"),
+        )
+        .groupBy(*COMP_SEASON, "team_a", "team_b")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.count_if("a_won").alias("team_a_wins"),
+            F.count_if("draw").alias("draws"),
+            F.count_if("b_won").alias("team_b_wins"),
+            F.coalesce(F.sum("a_goals"), F.lit(0)).cast("bigint").alias("team_a_goals"),
+            F.coalesce(F.sum("b_goals"), F.lit(0)).cast("bigint").alias("team_b_goals"),
+        )
+    )
+
+
+# Matches in a form window: this one and the four before it.
+FORM_MATCHES = 5
+
+
+def team_form(sides: DataFrame) -> DataFrame:
+    """Each team's points over its last five counted matches, after every match it played.
+
+    Same order as the standings (matchday, then match id, within the team's
+    competition season); a window group is one team's season.
+    """
+    w = (
+        Window.partitionBy("team_id", "season_id", "competition_id")
+        .orderBy(F.col("matchday").asc_nulls_first(), F.col("match_id").asc_nulls_first())
+        .rowsBetween(-(FORM_MATCHES - 1), Window.currentRow)
+    )
+    return sides.select(
+        "competition_id",
+        "season_id",
+        "team_id",
+        "matchday",
+        "match_id",
+        "side",
+        "points",
+        F.count(F.lit(1)).over(w).alias("form_matches"),
+        F.sum("points").over(w).cast("bigint").alias("form_points"),
+    )

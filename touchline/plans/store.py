@@ -70,6 +70,10 @@ LOAD_LOG_SCHEMA = StructType(
 )
 
 
+# Bumped whenever the stored layout changes, so old tables are never misread.
+LAYOUT_VERSION = "v1"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names in `spark.checkpoint.dir`.
 
@@ -117,7 +121,7 @@ class Warehouse:
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "main") -> "Warehouse":
         """The warehouse built from the landed tables in `source_dir`."""
-        return cls(spark, f"{shared_root(spark)}/touchline/{dataset_key(source_dir)}/{name}")
+        return cls(spark, f"{shared_root(spark)}/touchline/{LAYOUT_VERSION}/{dataset_key(source_dir)}/{name}")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
