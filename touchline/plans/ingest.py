@@ -41,7 +41,7 @@ from touchline.plans.store import (
     new_batch_id,
     now_utc,
 )
-from touchline.sources.schemas import PAYLOAD_KEYS_SCHEMA
+from touchline.sources.schemas import PAYLOAD_FIELDS_SCHEMA, PAYLOAD_KEYS_SCHEMA
 
 LANDING = ["file_name", "fetched_at"]
 
@@ -230,6 +230,7 @@ def plan_load(
         file_season(F.col("first.file_name")).alias("file_season"),
         literal_time(load_time).alias("loaded_at"),
         F.col("first.payload").alias("payload"),
+        F.from_json(F.col("first.payload"), PAYLOAD_FIELDS_SCHEMA).alias("fields"),
         F.col("first.file_name").alias("landing_file"),
         F.col("first.fetched_at").alias("landing_fetched_at"),
         F.lit(batch_id).alias("load_batch"),

@@ -45,7 +45,7 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 def model(spark: SparkSession, source_dir: str) -> Model:
     """The warehouse model over the loaded bronze table and the seed."""
     warehouse = loaded_warehouse(spark, source_dir)
-    return Model(warehouse.bronze(), read_league_names(spark, source_dir))
+    return Model(warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
 
 
 def published(spark: SparkSession, source_dir: str) -> marts.PublishedMarts:
@@ -211,7 +211,7 @@ def build_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _write_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     warehouse = loaded_warehouse(spark, source_dir)
-    m = Model(warehouse.bronze(), read_league_names(spark, source_dir))
+    m = Model(warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
     warehouse.overwrite(name, getattr(m, name))
     return warehouse.read(name)
 
@@ -247,7 +247,7 @@ def fact_match(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the match fact, then the standings computed from the written fact; return them."""
     warehouse = loaded_warehouse(spark, source_dir)
-    m = Model(warehouse.bronze(), read_league_names(spark, source_dir))
+    m = Model(warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
     warehouse.overwrite("fact_match", m.fact_match)
     warehouse.overwrite("fact_standings", marts.fact_standings(warehouse.read("fact_match")))
     return warehouse.read("fact_standings")
@@ -256,7 +256,7 @@ def fact_standings(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all eight marts from bronze and the seed; return their row counts."""
     warehouse = loaded_warehouse(spark, source_dir)
-    return marts.build_marts(warehouse, warehouse.bronze(), read_league_names(spark, source_dir))
+    return marts.build_marts(warehouse, warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
 
 
 def team_sides(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,7 +312,7 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True)
             )
         )
     ).select(F.lit("load").alias("stage"), "name", "value", F.lit(True).alias("ok"))
-    m = Model(warehouse.bronze(), read_league_names(spark, source_dir))
+    m = Model(warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
     views = publish_staging_views(m).select(
         F.lit("view").alias("stage"), F.col("view_name").alias("name"), "rows", F.lit(True).alias("ok")
     ).withColumnRenamed("rows", "value")
@@ -342,7 +342,7 @@ def season_final_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def league_table_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.league_table_positions(loaded_warehouse(spark, source_dir).bronze())
+    return reports.league_table_positions(loaded_warehouse(spark, source_dir).bronze(with_fields=True))
 
 
 def team_season_record(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +354,7 @@ def home_away_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.referee_workload(loaded_warehouse(spark, source_dir).bronze())
+    return reports.referee_workload(loaded_warehouse(spark, source_dir).bronze(with_fields=True))
 
 
 def matches_per_iso_week(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -227,6 +227,6 @@ def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> PublishedMarts:
     state = _source_state(warehouse, seed)
     built = warehouse.read_or_empty(MARTS_STATE, StructType([StructField("state", StringType())])).first()
     if built is None or built.state != state:
-        build_marts(warehouse, warehouse.bronze(), seed)
+        build_marts(warehouse, warehouse.bronze(with_fields=True), seed)
         warehouse.overwrite(MARTS_STATE, warehouse.spark.createDataFrame([(state,)], "state string").coalesce(1))
     return PublishedMarts(warehouse)

@@ -114,7 +114,7 @@ def referee_workload(bronze: DataFrame) -> DataFrame:
         "competition struct<id string>, season struct<id string>, "
         "referees array<struct<id string, name string, nationality string>>"
     )
-    p = F.from_json("payload", schema)
+    p = staging.payload_fields(bronze, schema)
     listed = bronze.select(
         "match_id",
         "status",

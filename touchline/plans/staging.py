@@ -7,7 +7,7 @@ queried, so a later load shows up without rebuilding anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,6 +25,17 @@ from touchline.sources.schemas import (
     PAYLOAD_TEAMS_SCHEMA,
 )
 
+def payload_fields(bronze: DataFrame, schema: StructType) -> Column:
+    """The payload's text fields: the stored parse when bronze carries it, else a parse now.
+
+    Both give the same values, since the stored struct is the same text-leaf parse
+    of the same payload; reading it lets Spark prune to the nested columns used.
+    """
+    if "fields" in bronze.columns:
+        return F.col("fields")
+    return F.from_json("payload", schema)
+
+
 STAGE_MATCHES_COLUMNS = [
     "match_id",
     "kickoff",
@@ -54,7 +65,7 @@ def stage_matches(bronze: DataFrame, extra_text_fields: tuple[str, ...] = ()) ->
     schema = StructType(
         PAYLOAD_MATCH_SCHEMA.fields + [StructField(name, StringType()) for name in extra_text_fields]
     )
-    p = F.from_json("payload", schema)
+    p = payload_fields(bronze, schema)
     return bronze.select(
         "match_id",
         strict_wall_clock(F.col("utc_date"), "utcDate").alias("kickoff"),
@@ -84,7 +95,7 @@ def stage_matches(bronze: DataFrame, extra_text_fields: tuple[str, ...] = ()) ->
 
 def stage_competitions(bronze: DataFrame) -> DataFrame:
     """Distinct competitions with their country; every spelling of an id is its own row."""
-    p = F.from_json("payload", PAYLOAD_COMPETITION_SCHEMA)
+    p = payload_fields(bronze, PAYLOAD_COMPETITION_SCHEMA)
     return (
         bronze.select(p.alias("p"))
         .select(
@@ -99,7 +110,7 @@ def stage_competitions(bronze: DataFrame) -> DataFrame:
 
 def stage_seasons(bronze: DataFrame) -> DataFrame:
     """Distinct league seasons: the label from the file name, the league from the payload."""
-    p = F.from_json("payload", PAYLOAD_SEASON_SCHEMA)
+    p = payload_fields(bronze, PAYLOAD_SEASON_SCHEMA)
     return (
         bronze.select("file_season", p.alias("p"))
         .select(
@@ -115,7 +126,7 @@ def stage_seasons(bronze: DataFrame) -> DataFrame:
 
 def stage_teams(bronze: DataFrame) -> DataFrame:
     """Distinct teams seen on either side; a renamed team gives one row per variant."""
-    p = F.from_json("payload", PAYLOAD_TEAMS_SCHEMA)
+    p = payload_fields(bronze, PAYLOAD_TEAMS_SCHEMA)
     return (
         bronze.select(F.inline(F.array(p.getField("homeTeam"), p.getField("awayTeam"))))
         .select(
@@ -133,7 +144,7 @@ def stage_match_referees(bronze: DataFrame) -> DataFrame:
 
     A referee id that is present but not an integer fails the job.
     """
-    p = F.from_json("payload", PAYLOAD_REFEREES_SCHEMA)
+    p = payload_fields(bronze, PAYLOAD_REFEREES_SCHEMA)
     listed = bronze.select("match_id", F.explode_outer(p.getField("referees")).alias("r"))
     return listed.select(
         "match_id",

@@ -31,6 +31,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from touchline.sources.schemas import PAYLOAD_FIELDS_SCHEMA
+
 BRONZE_SCHEMA = StructType(
     [
         StructField("match_id", LongType()),
@@ -48,10 +50,12 @@ BRONZE_SCHEMA = StructType(
 )
 BRONZE_COLUMNS = BRONZE_SCHEMA.fieldNames()
 
-# Stored bronze also keeps which landing and which load each row came from.
+# Stored bronze also keeps the payload's modelled fields, parsed once as text, and
+# which landing and which load each row came from.
 BRONZE_STORED_SCHEMA = StructType(
     BRONZE_SCHEMA.fields
     + [
+        StructField("fields", PAYLOAD_FIELDS_SCHEMA),
         StructField("landing_file", StringType()),
         StructField("landing_fetched_at", TimestampType()),
         StructField("load_batch", StringType()),
@@ -71,7 +75,7 @@ LOAD_LOG_SCHEMA = StructType(
 
 
 # Bumped whenever the stored layout changes, so old tables are never misread.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -174,9 +178,12 @@ class Warehouse:
         rows = self.read("bronze", BRONZE_STORED_SCHEMA)
         return rows.join(committed, "load_batch", "left_semi").select(*BRONZE_STORED_SCHEMA.fieldNames())
 
-    def bronze(self) -> DataFrame:
-        """The bronze table: one row per stored match, keeping its first accepted payload."""
-        return self.bronze_stored().select(*BRONZE_COLUMNS)
+    def bronze(self, with_fields: bool = False) -> DataFrame:
+        """The bronze table: one row per stored match, keeping its first accepted payload.
+
+        With `with_fields`, the parsed payload fields come along for the staging views.
+        """
+        return self.bronze_stored().select(*BRONZE_COLUMNS, *(["fields"] if with_fields else []))
 
     def stored_ids(self) -> DataFrame:
         return self.bronze_stored().select("match_id")

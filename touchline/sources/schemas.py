@@ -155,3 +155,29 @@ PAYLOAD_REPORT_SCHEMA = StructType(
         StructField("referees", StringType()),
     ]
 )
+
+# Every payload field the warehouse models, as text leaves. The load parses each
+# payload once into this struct and stores it beside the raw text, so staging,
+# marts, checks and reports read columns instead of parsing JSON again.
+PAYLOAD_FIELDS_SCHEMA = StructType(
+    [
+        StructField("group", StringType()),
+        StructField("area", _text_struct("name")),
+        StructField("competition", _text_struct("id", "name", "code")),
+        StructField("season", _text_struct("id", "startDate", "endDate")),
+        StructField("homeTeam", _text_struct("id", "name", "shortName", "tla")),
+        StructField("awayTeam", _text_struct("id", "name", "shortName", "tla")),
+        StructField(
+            "score",
+            StructType(
+                [
+                    StructField("winner", StringType()),
+                    StructField("duration", StringType()),
+                    StructField("fullTime", _text_struct("home", "away")),
+                    StructField("halfTime", _text_struct("home", "away")),
+                ]
+            ),
+        ),
+        StructField("referees", ArrayType(_text_struct("id", "name", "nationality"))),
+    ]
+)
