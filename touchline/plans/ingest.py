@@ -45,6 +45,12 @@ from touchline.sources.schemas import PAYLOAD_FIELDS_SCHEMA, PAYLOAD_KEYS_SCHEMA
 
 LANDING = ["file_name", "fetched_at"]
 
+# The payload fields read when a row is inserted: the lifted keys and the modelled fields.
+INSERT_SCHEMA = StructType(
+    [f for f in PAYLOAD_KEYS_SCHEMA.fields if f.name not in ("homeTeam", "awayTeam")]
+    + PAYLOAD_FIELDS_SCHEMA.fields
+)
+
 # Most distinct ids a load may broadcast to find the stored ids it touches.
 BATCH_ID_BROADCAST_LIMIT = 5_000_000
 ACCEPTED, REJECTED, OPEN = "accepted", "rejected", "open"
@@ -84,7 +90,7 @@ class LoadPlan:
     cached: DataFrame
 
     def release(self) -> None:
-        """Drop the cached new rows once the plan's results are written."""
+        """Drop the cached records once the plan's results are written."""
         self.cached.unpersist()
 
 
@@ -131,11 +137,12 @@ def plan_load(
 ) -> LoadPlan:
     """Plan loading `records` (file_name, fetched_at, payload) against `stored_ids` (match_id).
 
-    The new rows are cached for the several aggregations over them. The plan's
+    The records, keyed by their parsed id, are cached for the several steps over them. The plan's
     file listings are fixed when it is built, so recomputing a lost partition
     reads the same stored ids even after the stored table is appended to.
     """
-    keyed = records.select(*LANDING, "payload", payload_id(F.col("payload")).alias("match_id"))
+    # Ids are parsed once; every later step reads this cache.
+    keyed = records.select(*LANDING, "payload", payload_id(F.col("payload")).alias("match_id")).persist()
     # The stored ids this batch touches. A typical batch is far smaller than the
     # stored table: its ids are broadcast (after a size check) and probed during the
     # scan of the stored ids, so the stored table is never shuffled.
@@ -143,7 +150,7 @@ def plan_load(
     touched = stored_ids.select("match_id").join(
         broadcast_if_small(batch_ids, BATCH_ID_BROADCAST_LIMIT), "match_id", "left_semi"
     ).distinct()
-    new = keyed.join(touched, "match_id", "left_anti").persist()
+    new = keyed.join(touched, "match_id", "left_anti")
 
     landings = records.select(*LANDING).distinct()
     bad = new.where(F.col("match_id").isNull()).groupBy(*LANDING).agg(F.count(F.lit(1)).alias("n_bad"))
@@ -217,7 +224,8 @@ def plan_load(
             ).alias("first")
         )
     )
-    keys = F.from_json(F.col("first.payload"), PAYLOAD_KEYS_SCHEMA)
+    # One parse of each inserted payload gives both the lifted columns and the stored fields.
+    keys = F.from_json(F.col("first.payload"), INSERT_SCHEMA)
     inserts = first.select("match_id", "first", keys.alias("k")).select(
         F.col("match_id"),
         F.col("k.utcDate").alias("utc_date"),
@@ -230,12 +238,12 @@ def plan_load(
         file_season(F.col("first.file_name")).alias("file_season"),
         literal_time(load_time).alias("loaded_at"),
         F.col("first.payload").alias("payload"),
-        F.from_json(F.col("first.payload"), PAYLOAD_FIELDS_SCHEMA).alias("fields"),
+        F.struct(*[F.col("k").getField(f.name).alias(f.name) for f in PAYLOAD_FIELDS_SCHEMA.fields]).alias("fields"),
         F.col("first.file_name").alias("landing_file"),
         F.col("first.fetched_at").alias("landing_fetched_at"),
         F.lit(batch_id).alias("load_batch"),
     )
-    return LoadPlan(landings=states, inserts=inserts, offenders=offenders, cached=new)
+    return LoadPlan(landings=states, inserts=inserts, offenders=offenders, cached=keyed)
 
 
 def load_landings(
