@@ -87,11 +87,12 @@ class LoadPlan:
     landings: DataFrame
     inserts: DataFrame
     offenders: DataFrame
-    cached: DataFrame
+    cached: list[DataFrame]
 
     def release(self) -> None:
         """Drop the cached records once the plan's results are written."""
-        self.cached.unpersist()
+        for df in self.cached:
+            df.unpersist()
 
 
 def _settle(states: DataFrame, repeats: DataFrame, edges: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def plan_load(
     touched = stored_ids.select("match_id").join(
         broadcast_if_small(batch_ids, BATCH_ID_BROADCAST_LIMIT), "match_id", "left_semi"
     ).distinct()
-    new = keyed.join(touched, "match_id", "left_anti")
+    new = keyed.join(touched, "match_id", "left_anti").persist()
 
     landings = records.select(*LANDING).distinct()
     bad = new.where(F.col("match_id").isNull()).groupBy(*LANDING).agg(F.count(F.lit(1)).alias("n_bad"))
@@ -243,7 +244,7 @@ def plan_load(
         F.col("first.fetched_at").alias("landing_fetched_at"),
         F.lit(batch_id).alias("load_batch"),
     )
-    return LoadPlan(landings=states, inserts=inserts, offenders=offenders, cached=keyed)
+    return LoadPlan(landings=states, inserts=inserts, offenders=offenders, cached=[new, keyed])
 
 
 def load_landings(
