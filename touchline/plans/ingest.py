@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from touchline.functions import file_league, file_season, int_from_text
-from touchline.operators.sizing import broadcast_if_small
 from touchline.plans.store import (
     LOAD_LOG_SCHEMA,
     Warehouse,
@@ -88,6 +87,7 @@ class LoadPlan:
     inserts: DataFrame
     offenders: DataFrame
     cached: list[DataFrame]
+    n_rows: int
 
     def release(self) -> None:
         """Drop the cached records once the plan's results are written."""
@@ -148,12 +148,13 @@ def plan_load(
     # stored table: its ids are broadcast (after a size check) and probed during the
     # scan of the stored ids, so the stored table is never shuffled.
     batch_ids = keyed.where(F.col("match_id").isNotNull()).select("match_id").distinct()
-    touched = stored_ids.select("match_id").join(
-        broadcast_if_small(batch_ids, BATCH_ID_BROADCAST_LIMIT), "match_id", "left_semi"
-    ).distinct()
+    stats = keyed.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("match_id").alias("ids")).first()
+    n_batch_ids = stats.ids
+    probe = F.broadcast(batch_ids) if n_batch_ids <= BATCH_ID_BROADCAST_LIMIT else batch_ids
+    touched = stored_ids.select("match_id").join(probe, "match_id", "left_semi").distinct()
     new = keyed.join(touched, "match_id", "left_anti").persist()
 
-    landings = records.select(*LANDING).distinct()
+    landings = keyed.select(*LANDING).distinct()
     bad = new.where(F.col("match_id").isNull()).groupBy(*LANDING).agg(F.count(F.lit(1)).alias("n_bad"))
     carried = new.where(F.col("match_id").isNotNull()).groupBy(*LANDING, "match_id").agg(
         F.count(F.lit(1)).alias("n")
@@ -181,7 +182,7 @@ def plan_load(
             .alias("state"),
         )
     )
-    n_open = states.where(F.col("state") == OPEN).count()
+    n_open = states.where(F.col("state") == OPEN).count() if stats.rows else 0
     if n_open:
         # Rounds reuse the edges and grow the plan, so both are checkpointed.
         edges = edges.checkpoint()
@@ -214,7 +215,7 @@ def plan_load(
         bad.select(*LANDING, F.lit(None).cast("bigint").alias("match_id"), F.col("n_bad").alias("n"))
     )
 
-    accepted = broadcast_if_small(states.where(F.col("state") == ACCEPTED).select(*LANDING))
+    accepted = states.where(F.col("state") == ACCEPTED).select(*LANDING)
     first = (
         new.where(F.col("match_id").isNotNull())
         .join(accepted, LANDING, "left_semi")
@@ -244,7 +245,7 @@ def plan_load(
         F.col("first.fetched_at").alias("landing_fetched_at"),
         F.lit(batch_id).alias("load_batch"),
     )
-    return LoadPlan(landings=states, inserts=inserts, offenders=offenders, cached=[new, keyed])
+    return LoadPlan(landings=states, inserts=inserts, offenders=offenders, cached=[new, keyed], n_rows=stats.rows)
 
 
 def load_landings(
@@ -259,13 +260,14 @@ def load_landings(
     spark = warehouse.spark
     load_time = load_time or now_utc()
     batch_id = new_batch_id(load_time)
-    # One row per landing ever handled: broadcast when the size check allows, so the
-    # records are filtered where they are read instead of shuffled by landing.
-    seen = broadcast_if_small(warehouse.load_log().select(*LANDING))
+    # One row per landing ever handled; adaptive execution broadcasts it from its
+    # measured size, so the records are filtered where they are read.
+    seen = warehouse.load_log().select(*LANDING)
     pending = records.join(seen, LANDING, "left_anti")
-    if pending.isEmpty():
-        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
     plan = plan_load(pending, warehouse.stored_ids(), load_time, batch_id)
+    if not plan.n_rows:
+        plan.release()
+        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
 
     inserts = plan.inserts.persist()
     counts = inserts.groupBy(
