@@ -4,6 +4,7 @@ from touchline.functions.json_fields import (
     INTEGER_TEXT,
     int_from_text,
     strict_int_from_text,
+    top_level_texts,
 )
 from touchline.functions.lineage import file_league, file_season, file_stem
 from touchline.functions.scoring import COUNTED_STATUSES, score_verdict, side_points
@@ -32,4 +33,5 @@ __all__ = [
     "strict_date",
     "strict_int_from_text",
     "strict_wall_clock",
+    "top_level_texts",
 ]

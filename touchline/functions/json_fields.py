@@ -29,3 +29,13 @@ def strict_int_from_text(text: Column, what: str, data_type: str = "bigint") ->
         text.isNotNull() & value.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), text)),
     ).otherwise(value)
+
+
+def top_level_texts(payload: str, *names: str) -> Column:
+    """Several top-level fields of a JSON object as text, from one parse of it.
+
+    A generator: Spark neither splits it into one parse per field nor copies it into
+    filters pushed below it. Nested objects come back as their JSON text, to be read
+    further with a small `from_json`.
+    """
+    return F.json_tuple(F.col(payload), *names).alias(*names)

@@ -133,29 +133,6 @@ PAYLOAD_REFEREES_SCHEMA = StructType(
     [StructField("referees", ArrayType(_text_struct("id", "name", "nationality")))]
 )
 
-# Everything a single pass over a match needs for per-match reports.
-PAYLOAD_REPORT_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("utcDate", StringType()),
-        StructField("lastUpdated", StringType()),
-        StructField("status", StringType()),
-        StructField("group", StringType()),
-        StructField("homeTeam", _text_struct("id", "name")),
-        StructField("awayTeam", _text_struct("id", "name")),
-        StructField(
-            "score",
-            StructType(
-                [
-                    StructField("fullTime", _text_struct("home", "away")),
-                    StructField("halfTime", _text_struct("home", "away")),
-                ]
-            ),
-        ),
-        StructField("referees", StringType()),
-    ]
-)
-
 # Every payload field the warehouse models, as text leaves. The load parses each
 # payload once into this struct and stores it beside the raw text, so staging,
 # marts, checks and reports read columns instead of parsing JSON again.
