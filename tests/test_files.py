@@ -90,3 +90,21 @@ def test_registered_tables_answer_sql(spark, scratch):
     assert "golden_wh.fact_standings" in names and "bronze" in names
     assert spark.sql("SELECT count(*) FROM golden_wh.fact_standings").first()[0] == 10
     assert spark.sql("SELECT count(*) FROM bronze").first()[0] == 6
+
+
+def test_export_spreads_a_large_partition_over_envelopes(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/tables", golden_records())
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    load_landings(warehouse, read_match_records(spark, tables))
+    available = spark.createDataFrame([], "league_code string, seasons array<int>")
+    out = f"{scratch}/export"
+    export.export_match_files(warehouse.bronze(), available, out, max_matches_per_file=2)
+    docs = []
+    for root, _, files in os.walk(f"{out}/matches/file_league=PL"):
+        for f in files:
+            if f.endswith(".json"):
+                docs += [json.loads(line) for line in open(os.path.join(root, f), encoding="utf-8") if line.strip()]
+    assert len(docs) >= 3 and all(len(d["matches"]) <= 5 for d in docs)
+    assert sorted(m["id"] for d in docs for m in d["matches"]) == [1, 2, 3, 4, 5]
+    back = {(r.file_league, r.file_season): r.n_matches for r in export.read_exported_envelopes(spark, out).collect()}
+    assert back == {("PL", "2024"): 5, ("XX", "2024"): 1}

@@ -13,7 +13,9 @@ MAX_MATCHES_PER_FILE = 100_000
 ENVELOPE_READ_SCHEMA = "matches array<string>, file_league string, file_season string"
 
 
-def export_match_files(bronze: DataFrame, available: DataFrame, out_dir: str) -> None:
+def export_match_files(
+    bronze: DataFrame, available: DataFrame, out_dir: str, max_matches_per_file: int = MAX_MATCHES_PER_FILE
+) -> None:
     """Write `{"matches": [...]}` per league and season, and the availability manifest.
 
     Payloads are written as JSON objects (not quoted text) with nulls and unknown
@@ -21,7 +23,7 @@ def export_match_files(bronze: DataFrame, available: DataFrame, out_dir: str) ->
     """
     partition = ["file_league", "file_season"]
     sizes = bronze.groupBy(*partition).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(MAX_MATCHES_PER_FILE)).alias("n_chunks")
+        F.ceil(F.count(F.lit(1)) / F.lit(max_matches_per_file)).alias("n_chunks")
     )
     chunked = bronze.join(sizes, partition).withColumn(
         "chunk", F.pmod(F.xxhash64("match_id"), F.col("n_chunks"))
