@@ -66,3 +66,20 @@ def test_gate_blocks_publication_on_failure(spark, golden):
     assert len(published) == 8 and not any(r.ok for r in published)
     loaded = {r.name: r.value for r in steps if r.stage == "load"}
     assert loaded == {"landings": 2, "rows_inserted": 6, "landings_rejected": 0}
+
+
+def test_marts_rebuild_after_an_unfinished_overwrite(spark, golden):
+    from touchline.plans.marts import ensure_marts
+    from touchline.plans.store import Warehouse
+    from touchline.sources import read_league_names
+
+    jobs.quality_report(spark, golden).collect()
+    warehouse = Warehouse.for_source(spark, golden)
+    # A stopped overwrite leaves no commit marker behind.
+    import os
+
+    marker = warehouse.path("dim_team") + "/_SUCCESS"
+    os.remove(marker[len("file:"):] if marker.startswith("file:") else marker)
+    marts = ensure_marts(warehouse, read_league_names(spark, golden))
+    assert marts.dim_team.count() == 6
+    assert warehouse.exists("dim_team")

@@ -222,11 +222,13 @@ def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> PublishedMarts:
     """The eight marts as written tables, rebuilt only when bronze or the seed changed since.
 
     Checks and reports then scan columnar tables instead of parsing JSON payloads
-    again for every query.
+    again for every query. A mart whose last write did not commit (a stopped
+    overwrite) also triggers a rebuild.
     """
     state = _source_state(warehouse, seed)
     built = warehouse.read_or_empty(MARTS_STATE, StructType([StructField("state", StringType())])).first()
-    if built is None or built.state != state:
+    complete = all(warehouse.exists(name) for name in MART_NAMES)
+    if built is None or built.state != state or not complete:
         build_marts(warehouse, warehouse.bronze(with_fields=True), seed)
         warehouse.overwrite(MARTS_STATE, warehouse.spark.createDataFrame([(state,)], "state string").coalesce(1))
     return PublishedMarts(warehouse)
