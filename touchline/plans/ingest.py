@@ -148,10 +148,19 @@ def plan_load(
     # stored table: its ids are broadcast (after a size check) and probed during the
     # scan of the stored ids, so the stored table is never shuffled.
     batch_ids = keyed.where(F.col("match_id").isNotNull()).select("match_id").distinct()
-    stats = keyed.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("match_id").alias("ids")).first()
-    n_batch_ids = stats.ids
-    probe = F.broadcast(batch_ids) if n_batch_ids <= BATCH_ID_BROADCAST_LIMIT else batch_ids
-    touched = stored_ids.select("match_id").join(probe, "match_id", "left_semi").distinct()
+    stats = keyed.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("match_id").alias("ids"),
+        F.min("match_id").alias("lo"),
+        F.max("match_id").alias("hi"),
+    ).first()
+    probe = F.broadcast(batch_ids) if stats.ids <= BATCH_ID_BROADCAST_LIMIT else batch_ids
+    # The id range reaches the Parquet scan, whose row-group statistics skip the
+    # stored rows outside it; bronze files are sorted, so ranges stay narrow.
+    in_range = (
+        F.col("match_id").between(stats.lo, stats.hi) if stats.ids else F.lit(False)
+    )
+    touched = stored_ids.select("match_id").where(in_range).join(probe, "match_id", "left_semi").distinct()
     new = keyed.join(touched, "match_id", "left_anti").persist()
 
     landings = keyed.select(*LANDING).distinct()
