@@ -83,3 +83,24 @@ def test_marts_rebuild_after_an_unfinished_overwrite(spark, golden):
     marts = ensure_marts(warehouse, read_league_names(spark, golden))
     assert marts.dim_team.count() == 6
     assert warehouse.exists("dim_team")
+
+
+def test_refresh_without_gate_publishes(spark, golden):
+    steps = jobs.refresh_end_to_end(spark, golden, gate=False).collect()
+    published = {r.name: r.value for r in steps if r.stage == "publish" and r.ok}
+    assert published["fact_match"] == 6 and published["fact_standings"] == 10
+    assert len(published) == 8
+    again = {r.name: r.value for r in jobs.refresh_end_to_end(spark, golden, gate=False).collect() if r.stage == "load"}
+    assert again["rows_inserted"] == 0
+
+
+def test_flattened_scan_and_profile(spark, golden):
+    flat = jobs.scan_flattened(spark, golden)
+    assert flat.count() == 6
+    assert {"score.fullTime.home", "homeTeam.name", "referees", "file_league", "file_season"} <= set(flat.columns)
+    assert sorted(r["score.fullTime.home"] for r in flat.select("`score.fullTime.home`").collect() if r[0] is not None) == [0, 0, 1, 1, 2]
+    report = jobs.profile_match_files(spark, golden).collect()
+    sections = {r.section for r in report}
+    assert sections == {"matches_by_partition", "status", "null_pct", "update_lag_p90_days", "referee_count_pct", "rows_written"}
+    assert [r.value for r in report if r.section == "rows_written"] == [6.0]
+    assert [r.value for r in report if r.section == "update_lag_p90_days"] == [215.0]
