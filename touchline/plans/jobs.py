@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.sizing import broadcast_if_small
-from touchline.plans import checks, coverage, current, marts, profiling, reports, staging
+from touchline.plans import checks, coverage, current, marts, profiling, reports
 from touchline.plans.ingest import LANDING, load_landings, payload_id, plan_load
 from touchline.plans.model import Model
 from touchline.plans.store import BRONZE_COLUMNS, Warehouse, new_batch_id, now_utc
