@@ -20,6 +20,7 @@ from touchline.plans import checks, coverage, current, marts, profiling, reports
 from touchline.plans.ingest import LANDING, load_landings, payload_id, plan_load
 from touchline.plans.model import Model
 from touchline.plans.store import BRONZE_COLUMNS, Warehouse, new_batch_id, now_utc
+from touchline.plans.views import publish_staging_sql_views
 from touchline.sources import (
     read_competitions,
     read_landing_files,
@@ -189,11 +190,14 @@ STAGING_VIEWS = [
 ]
 
 
-def publish_staging_views(m: Model) -> DataFrame:
-    """Register the six staging views in the session; return (view_name, rows)."""
-    spark = m.bronze.sparkSession
-    for name in STAGING_VIEWS:
-        getattr(m, name).createOrReplaceTempView(name)
+def publish_staging_views(warehouse: Warehouse) -> DataFrame:
+    """Register the six staging views as SQL views over bronze; return (view_name, rows).
+
+    The views are SQL text, analysed again on each query, so they read the bronze
+    files present when queried.
+    """
+    spark = warehouse.spark
+    publish_staging_sql_views(warehouse)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
         for name in STAGING_VIEWS
@@ -203,7 +207,7 @@ def publish_staging_views(m: Model) -> DataFrame:
 
 def build_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the six staging views over bronze and report their row counts."""
-    return publish_staging_views(model(spark, source_dir))
+    return publish_staging_views(loaded_warehouse(spark, source_dir))
 
 
 # Marts.
@@ -313,7 +317,7 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True)
         )
     ).select(F.lit("load").alias("stage"), "name", "value", F.lit(True).alias("ok"))
     m = Model(warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
-    views = publish_staging_views(m).select(
+    views = publish_staging_views(warehouse).select(
         F.lit("view").alias("stage"), F.col("view_name").alias("name"), "rows", F.lit(True).alias("ok")
     ).withColumnRenamed("rows", "value")
     report = checks.quality_report(m).checkpoint()
