@@ -153,3 +153,21 @@ def test_first_accepted_version_wins(spark, scratch):
     tables = write_tables(spark, f"{scratch}/t", records)
     bronze = jobs.ingest_match_files(spark, tables).collect()
     assert [(r.match_id, r.status) for r in bronze] == [(1, "TIMED")]
+
+
+def test_rescheduled_matches(spark, scratch):
+    def payload(match_id, kickoff):
+        return json.dumps({"id": match_id, "utcDate": kickoff, "status": "SCHEDULED"})
+
+    records = [
+        ("PL_2025.json", BASE, payload(1, "2025-09-01T15:00:00Z")),
+        ("PL_2025.json", BASE, payload(2, "2025-09-02T15:00:00Z")),
+        ("PL_2025.json", BASE + timedelta(days=10), payload(1, "2025-10-05T18:00:00Z")),
+        ("PL_2025.json", BASE + timedelta(days=10), payload(2, "2025-09-02T15:00:00Z")),
+        ("PL_2025.json", BASE + timedelta(days=20), payload(1, "2025-09-01T15:00:00Z")),
+        ("PL_2025.json", BASE + timedelta(days=20), payload("x", "2025-09-03T15:00:00Z")),
+    ]
+    tables = write_tables(spark, f"{scratch}/t", records)
+    rows = jobs.rescheduled_matches(spark, tables).collect()
+    assert [(r.match_id, r.n_kickoffs) for r in rows] == [(1, 2)]
+    assert rows[0].first_kickoff == rows[0].last_kickoff

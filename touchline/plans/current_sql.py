@@ -27,3 +27,20 @@ SELECT match_id,
        split_part(regexp_replace(file_name, '\\.json$', ''), '_', 2) AS file_season,
        CAST(floor((epoch_us(last_updated) - epoch_us(kickoff)) / 86400000000.0) AS BIGINT) AS lag_days
 FROM t WHERE epoch_us(last_updated) - epoch_us(kickoff) > 2592000000000"""
+
+RESCHEDULED_MATCHES_SQL = f"""
+WITH v AS (
+  SELECT {int_sql("json_extract_string(payload, '$.id')")} AS match_id, file_name, fetched_at,
+         TRY_CAST(json_extract_string(payload, '$.utcDate') AS TIMESTAMPTZ) AS kickoff
+  FROM match_records
+),
+ok AS (SELECT * FROM v WHERE match_id IS NOT NULL AND kickoff IS NOT NULL),
+per_landing AS (SELECT match_id, file_name, fetched_at, min(kickoff) AS kickoff FROM ok GROUP BY ALL),
+ends AS (
+  SELECT match_id, arg_min(kickoff, (fetched_at, file_name)) AS first_kickoff,
+         arg_max(kickoff, (fetched_at, file_name)) AS last_kickoff
+  FROM per_landing GROUP BY match_id
+)
+SELECT k.match_id, k.n_kickoffs, e.first_kickoff, e.last_kickoff
+FROM (SELECT match_id, count(DISTINCT kickoff) AS n_kickoffs FROM ok GROUP BY match_id HAVING count(DISTINCT kickoff) >= 2) k
+JOIN ends e USING (match_id)"""

@@ -400,6 +400,10 @@ def corrected_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.corrected_matches(read_match_records(spark, source_dir))
 
 
+def rescheduled_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return current.rescheduled_matches(read_match_records(spark, source_dir))
+
+
 def late_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.late_corrections(latest_match_versions(spark, source_dir))
 

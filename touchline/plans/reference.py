@@ -70,6 +70,7 @@ REFERENCE_SQL: dict[str, str] = {
     "missing_partitions": coverage_sql.MISSING_PARTITIONS_SQL,
     "latest_match_versions": current_sql.LATEST_MATCH_VERSIONS_SQL,
     "late_corrections": current_sql.LATE_CORRECTIONS_SQL,
+    "rescheduled_matches": current_sql.RESCHEDULED_MATCHES_SQL,
 }
 
 
