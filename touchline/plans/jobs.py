@@ -383,6 +383,10 @@ def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.head_to_head(published(spark, source_dir).fact_match)
 
 
+def goals_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.goals_by_matchday(published(spark, source_dir).fact_match)
+
+
 def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.team_form(published(spark, source_dir).team_sides)
 

@@ -349,3 +349,13 @@ WINDOW w AS (PARTITION BY team_id, season_id, competition_id
              ORDER BY matchday ASC NULLS FIRST, match_id ASC NULLS FIRST
              ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
 )
+
+GOALS_BY_MATCHDAY_SQL = _q(
+    """SELECT competition_id, season_id, matchday, count(*) AS matches,
+       CAST(coalesce(sum(home_goals), 0) AS BIGINT) AS home_goals,
+       CAST(coalesce(sum(away_goals), 0) AS BIGINT) AS away_goals,
+       count(*) FILTER (WHERE winner = 'HOME_TEAM') AS home_wins,
+       count(*) FILTER (WHERE winner = 'DRAW') AS draws,
+       count(*) FILTER (WHERE winner = 'AWAY_TEAM') AS away_wins
+FROM fact_match WHERE status IN ('FINISHED', 'AWARDED') GROUP BY ALL"""
+)

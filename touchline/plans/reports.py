@@ -266,3 +266,23 @@ def team_form(sides: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("form_matches"),
         F.sum("points").over(w).cast("bigint").alias("form_points"),
     )
+
+
+def goals_by_matchday(matches: DataFrame) -> DataFrame:
+    """Goals and results per competition season and matchday over counted matches.
+
+    Goals are summed with nulls skipped (0 when none); results follow the official
+    winner. One aggregation with map-side combining.
+    """
+    return (
+        matches.where(counted())
+        .groupBy(*COMP_SEASON, "matchday")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.coalesce(F.sum("home_goals"), F.lit(0)).cast("bigint").alias("home_goals"),
+            F.coalesce(F.sum("away_goals"), F.lit(0)).cast("bigint").alias("away_goals"),
+            F.count_if(F.col("winner") == "HOME_TEAM").alias("home_wins"),
+            F.count_if(F.col("winner") == "DRAW").alias("draws"),
+            F.count_if(F.col("winner") == "AWAY_TEAM").alias("away_wins"),
+        )
+    )
