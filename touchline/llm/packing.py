@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from itertools import accumulate
@@ -32,6 +33,7 @@ SENTENCE_CUT = 8  # price of a cut after a sentence, in tokens of padding
 INNER_CUT = 64  # price of a cut elsewhere
 STRETCH = 1 << 18  # tokens planned at once
 CACHED_WORDS = 600_000
+_END_MARKS = ".,;:!?%$*&#\"')"
 
 
 class WordTokenizer:
@@ -47,7 +49,22 @@ class WordTokenizer:
         self.sentence_ends = np.array([i for i in (vocabulary.get(f"{c}</w>", vocabulary.get(c)) for c in ".!?") if i is not None])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, joined by spaces to save calls, and tell their ids apart by position."""
+        """Encode new words, each without the marks that end it and in small letters if it is ASCII."""
+        parts = []
+        for word in words:
+            core = word.rstrip(_END_MARKS)
+            rest = word[len(core) :]
+            parts.append((word, core.lower(), rest) if core.isascii() and core[-1:].isalpha() else (word, word, ""))
+        new = {x for _, core, rest in parts for x in (core, rest)} - self._ids.keys()
+        plain = [x for x in new if x.isascii() and x.isalpha() and x.islower()]
+        tokenize = self._tokenizer.model.tokenize  # such words need no normalising and no splitting
+        self._ids.update((x, array("I", [token.id for token in tokenize(x)]).tobytes()) for x in plain)
+        self._encode_others(list(new.difference(plain)))
+        known = self._ids
+        known.update([(word, known[core] + known[rest]) for word, core, rest in parts])
+
+    def _encode_others(self, words: list[str]) -> None:
+        """Encode words joined by spaces, which saves calls, and tell their ids apart by position."""
         for at in range(0, len(words), 512):
             some = words[at : at + 512]
             encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
@@ -87,7 +104,7 @@ def plan_cuts(places: list[int], prices: list[int], window: int, last: bool) ->
     cost, back = [0], [0]
     number = {places[0]: 0}
     best: deque[int] = deque([0])  # places in reach, with rising cost[i] + places[i]
-    powers = [1 << k for k in range(window.bit_length()) if 1 << k < window]
+    powers = [window >> k for k in (1, 2, 3)]
     for j in range(1, len(places)):
         place = places[j]
         while place - places[best[0]] > window:
@@ -158,7 +175,7 @@ class Packer:
         if last:
             start = cuts[-2] if len(cuts) > 1 else self._done
             cuts = cuts[:-1] + split_tail(start, cuts[-1], window)
-        begins = np.concatenate(([self._done], cuts[:-1]))
+        begins = np.array([self._done, *cuts[:-1]])
         edges = np.unique(np.concatenate((begins, stops[stops < cuts[-1]], [cuts[-1]])))
         document = np.searchsorted(stops, edges[:-1], side="right")
         sequence = np.searchsorted(begins, edges[:-1], side="right") - 1
