@@ -32,7 +32,7 @@ CLOSING_ID = 2
 SENTENCE_CUT = 8  # price of a cut after a sentence, in tokens of padding
 INNER_CUT = 64  # price of a cut elsewhere
 STRETCH = 1 << 18  # tokens planned at once
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 _END_MARKS = ".,;:!?%$*&#\"')"
 
 
