@@ -18,6 +18,7 @@ from array import array
 from collections import deque
 from collections.abc import Iterator
 from itertools import accumulate
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,15 @@ CLOSING_ID = 2
 SENTENCE_CUT = 8  # price of a cut after a sentence, in tokens of padding
 INNER_CUT = 64  # price of a cut elsewhere
 STRETCH = 1 << 18  # tokens planned at once
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 _END_MARKS = ".,;:!?%$*&#\"')"
+# Byte-level vocabularies write a visible byte as its own character, the n-th other one as character 256 + n.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN_BYTES)}
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join what stands on both sides of a space.
+    """Token ids of texts, for byte-level tokenizers in lower case that never join what a space parts.
 
     Each word is encoded once and then looked up; the table of words is emptied when full.
     """
@@ -56,9 +60,11 @@ class WordTokenizer:
             rest = word[len(core) :]
             parts.append((word, core.lower(), rest) if core.isascii() and core[-1:].isalpha() else (word, word, ""))
         new = {x for _, core, rest in parts for x in (core, rest)} - self._ids.keys()
-        plain = [x for x in new if x.isascii() and x.isalpha() and x.islower()]
-        tokenize = self._tokenizer.model.tokenize  # such words need no normalising and no splitting
-        self._ids.update((x, array("I", [token.id for token in tokenize(x)]).tobytes()) for x in plain)
+        # Composed words of small letters need no normalising and no splitting, only their bytes spelled as characters.
+        plain = [x for x in new if x.isalpha() and x.islower() and x == x.lower() and is_normalized("NFC", x)]
+        tokenize = self._tokenizer.model.tokenize
+        spelled = [x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for x in plain]
+        self._ids.update((x, array("I", [token.id for token in tokenize(y)]).tobytes()) for x, y in zip(plain, spelled, strict=True))
         self._encode_others(list(new.difference(plain)))
         known = self._ids
         known.update([(word, known[core] + known[rest]) for word, core, rest in parts])
