@@ -26,7 +26,7 @@ from touchline.llm.sampling import held_out, labelled_sample
 UNDETERMINED = "und"
 
 # Labelled documents of each language that the centroids are fitted to.
-TRAINING_DOCUMENTS = 1000
+TRAINING_DOCUMENTS = 600
 CENTROIDS = 4
 # A text is rejected below this share of the lowest cosine common among its centroid's training texts.
 REJECTION_SHARE = 0.25
@@ -118,7 +118,7 @@ def fit_languages(rows: DataFrame, key: str = "doc_id", text: str = "text", lang
         packed = [x.astype("<f2").tobytes() for x in unit(counts * idf)]
         return pa.record_batch({"lang": batch.column(language), "letters": letters, "vector": pa.array(packed, pa.binary())})
 
-    found = map_texts(sample, text, "lang string, letters double, vector binary", vectors).where("letters > 0").toPandas()
+    found = map_texts(sample, text, "lang string, letters double, vector binary", vectors).where("letters > 0").toArrow().to_pandas()
     languages, centroids, floors = [], [np.zeros((0, DIMENSIONS), np.float32)], []
     for name, group in found.sort_values(["lang", "vector"]).groupby("lang"):
         members = unit(np.stack([np.frombuffer(x, "<f2") for x in group.vector]).astype(np.float32))

@@ -144,9 +144,11 @@ def fit_trees(x: np.ndarray, y: np.ndarray, directions: np.ndarray, trees: int =
     return model
 
 
-def fit_quality(rows: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Trees:
+def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Trees:
     """Fit the trees to a bounded sample of documents labelled 1 (good) or 0."""
-    sample = labelled_sample(rows.where(F.col(label).isNotNull()).select(key, text, label, F.lit(1).alias("all")), key, "all", TRAINING_DOCUMENTS)
+    known = labels.where(F.col(label).isNotNull()).select(key, label, F.lit(1).alias("all_rows"))
+    chosen = F.broadcast(labelled_sample(known, key, "all_rows", TRAINING_DOCUMENTS).select(key, label))
+    sample = documents.select(key, text).join(chosen, key).dropDuplicates([key])
 
     def handle(batch: pa.RecordBatch) -> pa.RecordBatch:
         features = document_statistics(texts_of(batch, text))[1]
@@ -176,5 +178,5 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document, learning from the labelled ones outside the held-out fifth."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "quality")
-    model = fit_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(documents, labels)
     return judge_quality(documents, model)

@@ -12,7 +12,7 @@ Repeated rows are scored alike. If the labelled rows lack either label, every sc
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from touchline.llm.batches import WordHashes, code_points, letters_and_lower, ma
 from touchline.llm.sampling import held_out, labelled_sample
 
 # Labelled documents of each label to learn from, and the longest one used for that.
-TRAINING_DOCUMENTS = 1500
+TRAINING_DOCUMENTS = 1000
 TRAINING_CHARS = 20_000
 
 _STEMS = range(3, 8)  # lengths of the word beginnings that serve as features beside the whole word
@@ -132,12 +132,19 @@ def toxic_stems(words: Words, toxic: np.ndarray, rounds: int = 300) -> np.ndarra
     beside toxic words, as in copies of one document, explains nothing more and loses
     its weight.
     """
-    vocabulary, word = np.unique(words.features, return_inverse=True)
-    text = np.repeat(words.text.astype(np.int64), words.features.shape[1])
-    pairs, count = np.unique(text * vocabulary.size + word.ravel(), return_counts=True)
+    vocabulary, count = np.unique(words.features[toxic[words.text] == 1], return_counts=True)
+    vocabulary = vocabulary[(count >= 3) & (vocabulary != 0)]
+    if not vocabulary.size:
+        return vocabulary
+    pairs = []
+    for column in words.features.T:
+        at = np.minimum(np.searchsorted(vocabulary, column), vocabulary.size - 1)
+        found = vocabulary[at] == column
+        pairs.append(words.text[found] * vocabulary.size + at[found])
+    pairs, count = np.unique(np.concatenate(pairs), return_counts=True)
     text, word, amount = pairs // vocabulary.size, pairs % vocabulary.size, np.minimum(np.log2(1 + count), 3)
     total, in_toxic = np.bincount(word, amount), np.bincount(word, amount * toxic[text])
-    usable = (np.bincount(word, toxic[text]) >= 3) & (in_toxic >= 0.75 * total) & (vocabulary != 0)
+    usable = (np.bincount(word, toxic[text]) >= 3) & (in_toxic >= 0.75 * total)
     keep = usable[word]
     text, word, amount = text[keep], word[keep], amount[keep]
     weights, bias = np.zeros(vocabulary.size), -3.0
@@ -148,12 +155,18 @@ def toxic_stems(words: Words, toxic: np.ndarray, rounds: int = 300) -> np.ndarra
     return vocabulary[weights > 0.25 * weights.max()] if weights.any() else vocabulary[:0]
 
 
-def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Fit the field, then the document weights, to texts whose label says whether they are toxic."""
+def fit_texts(texts: list[str], toxic: np.ndarray, share: float | None = None) -> ToxicityModel:
+    """Fit the field, then the document weights, to texts whose label says whether they are toxic.
+
+    `share` is that of toxic documents in the corpus, if the texts hold more or fewer.
+    """
     empty = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, crf.Chain(), np.zeros(3))
     if not texts or toxic.min() == toxic.max():
         return empty
-    words, _ = read_words(texts)
+    parts = [read_words(texts[i : i + 200])[0] for i in range(0, len(texts), 200)]  # in parts, to bound memory
+    for i, part in enumerate(parts):
+        part.text += 200 * i
+    words = Words(*(np.concatenate([getattr(part, f.name) for part in parts]) for f in fields(Words)))
     marked = toxic_stems(words, toxic.astype(float))
     labels = (np.isin(words.features, marked).any(axis=1) & (toxic[words.text] == 1)).astype(np.int64)
     if not labels.any():
@@ -172,14 +185,19 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     chain, weights = crf.fit(features, keys.size + 2, words.first[chosen], labels[chosen])
     model = ToxicityModel(keys, weights[2:], float(weights[1]), chain, np.zeros(3))
     model.document = fit_logistic(evidence(words.text, model.probabilities(words), len(texts)), toxic)
+    if share:
+        own = toxic.mean()
+        model.document[0] += np.log(share / (1 - share)) - np.log(own / (1 - own))
     return model
 
 
-def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
-    """Fit the field to a bounded sample of labelled documents (see `TRAINING_DOCUMENTS`)."""
-    short = rows.select(key, text, label).where(f"length({text}) <= {TRAINING_CHARS}")
-    sample = labelled_sample(short, key, label, TRAINING_DOCUMENTS).select(text, label).toArrow()
-    return fit_texts(sample.column(0).to_pylist(), sample.column(1).to_numpy().astype(np.int64))
+def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
+    """Fit the field to a bounded sample of the labelled documents (see `TRAINING_DOCUMENTS`)."""
+    share = labels.agg(F.avg(label)).first()[0]
+    chosen = F.broadcast(labelled_sample(labels.select(key, label), key, label, TRAINING_DOCUMENTS))
+    short = documents.select(key, text).where(F.length(text) <= TRAINING_CHARS)
+    sample = short.join(chosen, key).dropDuplicates([key]).orderBy(key).select(text, label).toArrow()
+    return fit_texts(sample.column(0).to_pylist(), sample.column(1).to_numpy().astype(np.int64), share)
 
 
 def score_toxicity(rows: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,7 +224,7 @@ def drop_toxic(rows: DataFrame, model: ToxicityModel, text: str = "text", thresh
 def toxicity_model(spark: SparkSession, documents: DataFrame, sf_dir: str) -> ToxicityModel:
     """The field fitted to the labelled documents outside the held-out fifth."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(documents, labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
