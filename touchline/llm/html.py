@@ -120,10 +120,12 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def features_of(block: Block, hidden: bool = False) -> list[str]:
-    """Names of the block's features; `hidden` leaves out what its ancestors stand for."""
+    """Names of the block's features: what its ancestors stand for or, if they don't tell or are `hidden`, its tag and text."""
+    if block.place != "none" and not hidden:
+        return [f"place {block.place}", "", ""]
     words = block.text.count(" ") + 1
     text = f"words {min(words.bit_length(), 8)}, linked {round(3 * block.linked)}, stop {block.text[-1] in '.!?:;'}"
-    return [text, f"tag {block.tag}", f"mark {block.text[0]}" if not block.text[0].isalnum() else "letter", "" if hidden else f"place {block.place}"]
+    return [text, f"tag {block.tag}", "letter" if block.text[0].isalnum() else f"mark {block.text[0]}"]
 
 
 @dataclass

@@ -25,7 +25,7 @@ MAX_LOST_SHARE = 0.5
 
 def boilerplate_lines(pages: DataFrame, site: str, text: str, ratio: float, min_pages: int) -> DataFrame:
     """Each `site` with the hashes of its boilerplate `lines`: at most the mean lines of a page divided by the ratio."""
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
     hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
     known = pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
     different = known.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), hashes.alias("lines")).dropDuplicates(["site", "page"])

@@ -33,7 +33,7 @@ CLOSING_ID = 2
 SENTENCE_CUT = 8  # price of a cut after a sentence, in tokens of padding
 INNER_CUT = 64  # price of a cut elsewhere
 STRETCH = 1 << 18  # tokens planned at once
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _END_MARKS = ".,;:!?%$*&#\"')"
 # Byte-level vocabularies write a visible byte as its own character, the n-th other one as character 256 + n.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
