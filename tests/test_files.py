@@ -58,8 +58,9 @@ def test_export_writes_objects_with_nulls(spark, scratch):
     assert back == {("PL", "2024"): (5, 5), ("XX", "2024"): (1, 1)}
     texts = []
     for root, _, files in os.walk(f"{out}/matches"):
-        texts += [open(os.path.join(root, f), encoding="utf-8").read() for f in files if f.endswith(".json")]
-    docs = [json.loads(line) for t in texts for line in t.splitlines() if line.strip()]
+        texts += [open(os.path.join(root, f), encoding="utf-8").read() for f in files if f.startswith("part-")]
+    docs = [json.loads(t) for t in texts]
+    assert len(docs) == 2
     elements = [m for d in docs for m in d["matches"]]
     assert len(elements) == 6 and all(isinstance(m, dict) for m in elements)
     assert all("group" in m and m["group"] is None for m in elements)
@@ -92,19 +93,14 @@ def test_registered_tables_answer_sql(spark, scratch):
     assert spark.sql("SELECT count(*) FROM bronze").first()[0] == 6
 
 
-def test_export_spreads_a_large_partition_over_envelopes(spark, scratch):
-    tables = write_tables(spark, f"{scratch}/tables", golden_records())
-    warehouse = Warehouse(spark, f"{scratch}/w")
-    load_landings(warehouse, read_match_records(spark, tables))
+def test_export_writes_one_document_for_a_large_season(spark, scratch):
+    # Made-up matches, some with line breaks in their text as indented landings have.
+    rows = [(i, "PL", "2024", json.dumps({"id": i, "winner": None}, indent=i % 2 or None)) for i in range(5000)]
+    bronze = spark.createDataFrame(rows, "match_id long, file_league string, file_season string, payload string").repartition(7)
     available = spark.createDataFrame([], "league_code string, seasons array<int>")
     out = f"{scratch}/export"
-    export.export_match_files(warehouse.bronze(), available, out, max_matches_per_file=2)
-    docs = []
-    for root, _, files in os.walk(f"{out}/matches/file_league=PL"):
-        for f in files:
-            if f.endswith(".json"):
-                docs += [json.loads(line) for line in open(os.path.join(root, f), encoding="utf-8") if line.strip()]
-    assert len(docs) >= 3 and all(len(d["matches"]) <= 5 for d in docs)
-    assert sorted(m["id"] for d in docs for m in d["matches"]) == [1, 2, 3, 4, 5]
-    back = {(r.file_league, r.file_season): r.n_matches for r in export.read_exported_envelopes(spark, out).collect()}
-    assert back == {("PL", "2024"): 5, ("XX", "2024"): 1}
+    export.export_match_files(bronze, available, out)
+    folder = f"{out}/matches/file_league=PL/file_season=2024"
+    docs = [json.load(open(os.path.join(folder, f), encoding="utf-8")) for f in os.listdir(folder) if f.startswith("part-")]
+    assert [[m["id"] for m in d["matches"]] for d in docs] == [list(range(5000))]
+    assert [tuple(r) for r in export.read_exported_envelopes(spark, out).collect()] == [("PL", "2024", 5000, 5000)]

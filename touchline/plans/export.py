@@ -2,43 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of matches written into one envelope file. A league season is
-# far below it; a larger partition is spread over several envelopes in its folder
-# instead of being gathered into one task.
-MAX_MATCHES_PER_FILE = 100_000
-
 ENVELOPE_READ_SCHEMA = "matches array<string>, file_league string, file_season string"
 
 
-def export_match_files(
-    bronze: DataFrame, available: DataFrame, out_dir: str, max_matches_per_file: int = MAX_MATCHES_PER_FILE
-) -> None:
-    """Write `{"matches": [...]}` per league and season, and the availability manifest.
+def export_match_files(bronze: DataFrame, available: DataFrame, out_dir: str) -> None:
+    """Write one `{"matches": [...]}` document per league and season, and the availability manifest.
 
-    Payloads are written as JSON objects (not quoted text) with nulls and unknown
-    fields kept. Earlier exports under `out_dir` are replaced.
+    A document is written line by line from the stored payloads, in order of match id, so
+    a season of any size passes through its task as a stream and keeps every field as
+    landed. Earlier exports under `out_dir` are replaced.
     """
     partition = ["file_league", "file_season"]
-    sizes = bronze.groupBy(*partition).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(max_matches_per_file)).alias("n_chunks")
-    )
-    chunked = bronze.join(sizes, partition).withColumn(
-        "chunk", F.pmod(F.xxhash64("match_id"), F.col("n_chunks"))
-    )
-    envelopes = chunked.groupBy(*partition, "chunk").agg(
-        F.collect_list(F.parse_json("payload")).alias("matches")
-    )
-    (
-        envelopes.repartition(*partition, "chunk")
-        .select("matches", *partition)
-        .write.mode("overwrite")
-        .partitionBy(*partition)
-        .option("ignoreNullFields", False)
-        .json(f"{out_dir}/matches")
-    )
+    by_id = Window.partitionBy(*partition).orderBy("match_id")
+    opening = F.when(F.row_number().over(by_id) == 1, F.lit('{"matches": [\n')).otherwise(F.lit(""))
+    closing = F.when(F.lead(F.lit(1)).over(by_id).isNull(), F.lit("\n]}")).otherwise(F.lit(","))
+    lines = bronze.select(*partition, F.concat(opening, "payload", closing).alias("value"))
+    lines.write.mode("overwrite").partitionBy(*partition).text(f"{out_dir}/matches")
     manifest = available.agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("league_code", "seasons")))).alias("value")
     )
@@ -47,7 +29,7 @@ def export_match_files(
 
 def read_exported_envelopes(spark, out_dir: str) -> DataFrame:
     """The exported envelopes read back: file_league, file_season, n_matches, n_distinct_ids."""
-    envelopes = spark.read.schema(ENVELOPE_READ_SCHEMA).json(f"{out_dir}/matches")
+    envelopes = spark.read.schema(ENVELOPE_READ_SCHEMA).option("multiLine", True).json(f"{out_dir}/matches")
     elements = envelopes.select(
         "file_league",
         "file_season",
