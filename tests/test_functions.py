@@ -21,10 +21,10 @@ from touchline.functions import (
 
 
 def test_integer_reading(spark):
-    payloads = ['{"v": 2}', '{"v": "2"}', '{"v": 1.5}', '{"v": "x"}', '{"v": {"a": 1}}', '{"v": -3}', '{"v": " 2"}', '{"v": null}', "{}"]
+    payloads = ['{"v": 2}', '{"v": "2"}', '{"v": 1.5}', '{"v": "x"}', '{"v": {"a": 1}}', '{"v": -3}', '{"v": " 2"}', '{"v": null}', "{}", '{"v": "5\\n"}']
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
     got = [r[0] for r in df.select(int_from_text(F.from_json("p", "v string").getField("v"), "int")).collect()]
-    assert got == [2, 2, None, None, None, -3, None, None, None]
+    assert got == [2, 2, None, None, None, -3, None, None, None, None]
 
 
 def test_elapsed_days_floor(spark):

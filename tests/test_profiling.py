@@ -8,7 +8,7 @@ import math
 import pandas as pd
 import pytest
 
-from touchline.plans import jobs
+from touchline.plans import jobs, profiling
 
 FOLDERS = ["odd", "sf0.001"]
 
@@ -113,3 +113,9 @@ def test_approximate_lag_percentiles_are_close_ranks(spark, data_dir, folder):
             last = len(values) - values[::-1].index(got)
             target = math.ceil(p * len(values))
             assert rank - 0.01 * len(values) <= target <= last + 0.01 * len(values)
+
+
+def test_profiles_of_a_source_without_rows(spark):
+    nothing = spark.createDataFrame([], "file_name string, fetched_at timestamp, payload string")
+    assert {r.null_pct for r in profiling.null_profile(nothing).collect()} == {None}
+    assert profiling.scan_flattened(nothing).count() == 0

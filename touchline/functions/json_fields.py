@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer written as text: an optional minus sign followed by digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# An integer written as text: an optional minus sign followed by digits, and no line break after them.
+INTEGER_TEXT = "^-?[0-9]+$(?![^0-9])"
 
 
 def int_from_text(text: Column, data_type: str = "bigint") -> Column:

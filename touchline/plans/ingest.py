@@ -39,6 +39,7 @@ from touchline.plans.store import (
     literal_time,
     new_batch_id,
     now_utc,
+    shared_root,
 )
 from touchline.sources.schemas import PAYLOAD_FIELDS_SCHEMA, PAYLOAD_KEYS_SCHEMA
 
@@ -194,6 +195,7 @@ def plan_load(
     n_open = states.where(F.col("state") == OPEN).count() if stats.rows else 0
     if n_open:
         # Rounds reuse the edges and grow the plan, so both are checkpointed.
+        shared_root(edges.sparkSession)
         edges = edges.checkpoint()
         states = states.checkpoint()
     while n_open:

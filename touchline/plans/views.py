@@ -17,7 +17,7 @@ BRONZE_VIEW = "bronze_current"
 
 def _int(text: str, data_type: str = "BIGINT") -> str:
     """An integer written as text (optional minus and digits), else null."""
-    return f"(CASE WHEN {text} RLIKE '^-?[0-9]+$' THEN try_cast({text} AS {data_type}) END)"
+    return f"(CASE WHEN {text} RLIKE '^-?[0-9]+$(?![^0-9])' THEN try_cast({text} AS {data_type}) END)"
 
 
 def _strict(text: str, data_type: str, what: str) -> str:
