@@ -11,7 +11,7 @@ from tests.builders import golden_records, write_tables
 from touchline.plans import export
 from touchline.plans.ingest import load_landings
 from touchline.plans.store import Warehouse
-from touchline.sources import read_match_records, read_seed_csv, scan_match_files
+from touchline.sources import read_landed_files, read_match_records, read_seed_csv, scan_match_files
 
 
 def write(path: str, text: str) -> None:
@@ -104,3 +104,26 @@ def test_export_writes_one_document_for_a_large_season(spark, scratch):
     docs = [json.load(open(os.path.join(folder, f), encoding="utf-8")) for f in os.listdir(folder) if f.startswith("part-")]
     assert [[m["id"] for m in d["matches"]] for d in docs] == [list(range(5000))]
     assert [tuple(r) for r in export.read_exported_envelopes(spark, out).collect()] == [("PL", "2024", 5000, 5000)]
+
+
+def test_loading_a_landed_folder(spark, scratch):
+    """Each file is one landing, fetched when its folder says; a second load adds nothing."""
+    landing = f"{scratch}/landing"
+    write(f"{landing}/20250601T000000Z/PL_2024.json", '{"matches": [{"id": 1, "status": "TIMED"}]}')
+    write(f"{landing}/20250701T123000Z/PL_2024.json", '{"matches": [{"id": 1, "status": "FINISHED"}, {"id": 2, "x": null}]}')
+    write(f"{landing}/20250701T123000Z/available_seasons.json", '{"PL": [2025, 2024]}')
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    log = load_landings(warehouse, read_landed_files(spark, landing)).collect()
+    assert sorted((str(r.fetched_at), r.n_inserted) for r in log) == [("2025-06-01 00:00:00", 1), ("2025-07-01 12:30:00", 1)]
+    stored = {r.match_id: json.loads(r.payload) for r in warehouse.bronze().collect()}
+    assert stored == {1: {"id": 1, "status": "TIMED"}, 2: {"id": 2, "x": None}}
+    assert load_landings(warehouse, read_landed_files(spark, landing)).count() == 0
+
+
+def test_malformed_landed_file_stores_nothing(spark, scratch):
+    write(f"{scratch}/landing/20250601T000000Z/PL_2024.json", '{"matches": [{"id": 1}]}')
+    write(f"{scratch}/landing/20250601T000000Z/SA_2024.json", '{"matches": [{"id": 2}, ')
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        load_landings(warehouse, read_landed_files(spark, f"{scratch}/landing"))
+    assert warehouse.bronze().count() == 0

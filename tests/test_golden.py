@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import GOLDEN_STANDINGS, golden_records, write_tables
 from touchline.plans import jobs
+from touchline.plans.marts import published_folders
+from touchline.plans.store import Warehouse
 
 
 @pytest.fixture()
@@ -68,21 +70,34 @@ def test_gate_blocks_publication_on_failure(spark, golden):
     assert loaded == {"landings": 2, "rows_inserted": 6, "landings_rejected": 0}
 
 
-def test_marts_rebuild_after_an_unfinished_overwrite(spark, golden):
-    from touchline.plans.marts import ensure_marts
-    from touchline.plans.store import Warehouse
-    from touchline.sources import read_league_names
-
-    jobs.quality_report(spark, golden).collect()
+def test_blocked_refresh_keeps_the_published_marts(spark, scratch):
+    """A failing check, and reports read afterwards, leave what was published before."""
+    clean = [r for r in golden_records() if not r[2].startswith('{"id": 4,')]
+    tables = write_tables(spark, f"{scratch}/tables", clean)
+    jobs.refresh_end_to_end(spark, tables).collect()
+    warehouse = Warehouse.for_source(spark, tables)
+    before = published_folders(warehouse)
+    assert len(before) == 8
+
+    late = [(f"L{name}", at, text) for name, at, text in golden_records("2025-07-01T00:00:00Z") if text.startswith('{"id": 4,')]
+    write_tables(spark, tables, clean + late)
+    assert not any(r.ok for r in jobs.refresh_end_to_end(spark, tables).collect() if r.stage == "publish")
+    assert jobs.home_away_split(spark, tables).count() > 0
+    assert jobs.fact_match(spark, tables).count() == 6
+    assert published_folders(warehouse) == before
+    assert spark.read.parquet(before["fact_match"]).count() == 5
+    with pytest.raises(RuntimeError, match="accepted_values stage_matches.status"):
+        jobs.quality_report(spark, tables, fail=True)
+
+
+def test_mart_stays_readable_through_rebuilds_and_stopped_writes(spark, golden):
+    fact = jobs.fact_match(spark, golden)
+    jobs.fact_standings(spark, golden)
+    assert fact.count() == 6
     warehouse = Warehouse.for_source(spark, golden)
-    # A stopped overwrite leaves no commit marker behind.
-    import os
-
-    marker = warehouse.path("dim_team") + "/_SUCCESS"
-    os.remove(marker[len("file:"):] if marker.startswith("file:") else marker)
-    marts = ensure_marts(warehouse, read_league_names(spark, golden))
-    assert marts.dim_team.count() == 6
-    assert warehouse.exists("dim_team")
+    # A stopped write leaves rows behind that no version names.
+    fact.limit(1).write.parquet(warehouse.path("fact_match") + "/99990101-stopped")
+    assert warehouse.read("fact_match").count() == 6
 
 
 def test_refresh_without_gate_publishes(spark, golden):

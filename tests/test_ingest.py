@@ -11,6 +11,7 @@ import random
 import re
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import write_tables
@@ -171,3 +172,53 @@ def test_rescheduled_matches(spark, scratch):
     rows = jobs.rescheduled_matches(spark, tables).collect()
     assert [(r.match_id, r.n_kickoffs) for r in rows] == [(1, 2)]
     assert rows[0].first_kickoff == rows[0].last_kickoff
+
+
+def test_reload_reads_no_payload(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/t", random_records(3))
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    records = read_match_records(spark, tables)
+    load_landings(warehouse, records)
+    unreadable = records.withColumn("payload", F.raise_error(F.lit("payload read")).cast("string"))
+    assert load_landings(warehouse, unreadable).count() == 0
+
+
+def test_landings_repeating_one_element_settle_in_one_round(spark, scratch, monkeypatch):
+    from touchline.plans import ingest
+
+    element = json.dumps({"id": 1, "status": "TIMED"})
+    records = [("PL_2025.json", BASE + timedelta(days=n), element) for n in range(12) for _ in range(2)]
+    records.append(("PL_2025.json", BASE + timedelta(days=20), element))
+    rounds = []
+    settle = ingest._settle
+    monkeypatch.setattr(ingest, "_settle", lambda *args: rounds.append(1) or settle(*args))
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    log = load_landings(warehouse, read_match_records(spark, write_tables(spark, f"{scratch}/t", records))).collect()
+    assert len(rounds) == 1
+    assert sorted((r.rejected, r.n_inserted) for r in log) == [(False, 1)] + [(True, 0)] * 12
+
+
+def test_landing_in_two_parts_fails_instead_of_losing_rows(spark, scratch):
+    records = [("PL_2025.json", BASE, json.dumps({"id": n, "status": "TIMED"})) for n in range(6)]
+    read = read_match_records(spark, write_tables(spark, f"{scratch}/t", records))
+    half = F.get_json_object("payload", "$.id").cast("int") < 3
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    load_landings(warehouse, read.where(half))
+    with pytest.raises(RuntimeError, match="loaded with other records"):
+        load_landings(warehouse, read)
+    with pytest.raises(RuntimeError, match="loaded with other records"):
+        load_landings(warehouse, read.where(~half), compare_texts=True)
+    assert load_landings(warehouse, read.where(half), compare_texts=True).count() == 0
+
+
+def test_load_without_success_markers(spark, scratch):
+    """Clusters may turn the marker files of finished writes off."""
+    tables = write_tables(spark, f"{scratch}/t", random_records(4))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        warehouse = Warehouse(spark, f"{scratch}/w")
+        inserted = load_landings(warehouse, read_match_records(spark, tables)).agg(F.sum("n_inserted")).first()[0]
+        assert warehouse.bronze().count() == inserted > 0
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")

@@ -1,7 +1,7 @@
 """The seventeen warehouse checks over the marts, and their report.
 
 Each function takes an object exposing the marts as attributes: the written
-tables (`touchline.plans.marts.PublishedMarts`) or their lazy definitions
+tables (`touchline.plans.marts.BuiltMarts`) or their lazy definitions
 (`touchline.plans.model.Model`).
 """
 

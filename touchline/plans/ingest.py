@@ -15,12 +15,15 @@ operations instead of a loop over landings:
 * a landing whose new rows repeat an id k is accepted only if an earlier
   accepted landing of the same load carried k (which stored it).
 
-Only landings of the third kind depend on others, and only on earlier ones.
-They are settled by a short fixpoint over a small table of (landing, repeated
-id, earlier landing carrying it) edges; each round settles at least the
-earliest open landing. Everything else is a few joins and aggregations over the
-records, partitioned by match id, so no single task or the driver ever holds a
-landing or a group of copies.
+Only landings of the third kind depend on others, and only on earlier ones. They
+are settled in rounds over two facts per repeated id: the earliest accepted and the
+earliest open landing that carries it exactly once. (A landing that repeats an id
+never stores it first.) Each round settles at least the earliest open landing, and
+landings that repeat an id nobody carries once all fail in the first round.
+
+The planning steps hold ids and landing keys only. Payloads are read once for their
+ids and once for the rows to insert, and a load that finds no new landing does not
+read them at all.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from touchline.functions import file_league, file_season, int_from_text
+from touchline.operators.sizing import BROADCAST_ROW_LIMIT
 from touchline.plans.store import (
     LOAD_LOG_SCHEMA,
     Warehouse,
@@ -70,21 +74,24 @@ def payload_id(payload: Column) -> Column:
     return int_from_text(F.from_json(payload, "id string").getField("id"))
 
 
-def _earlier(file_a: Column, at_a: Column, file_b: Column, at_b: Column) -> Column:
-    """True when landing a comes before landing b (by fetched_at, then file_name)."""
-    return (at_a < at_b) | ((at_a == at_b) & (file_a < file_b))
+def _landing_order() -> Column:
+    """Landings load by fetched_at, then file_name."""
+    return F.struct("fetched_at", "file_name")
 
 
 @dataclass
 class LoadPlan:
     """What loading a set of landings against the stored ids does.
 
-    `landings`: one row per landing with `state` accepted or rejected.
+    `landings`: one row per landing with `state` accepted or rejected, its number of
+    records and the digest of their texts.
+    `inserted`: the landing that stores each new id (match_id, file_name, fetched_at).
     `inserts`: the rows to append, in the stored bronze layout.
     `offenders`: per landing, the ids that reject it (null id rows counted together).
     """
 
     landings: DataFrame
+    inserted: DataFrame
     inserts: DataFrame
     offenders: DataFrame
     cached: list[DataFrame]
@@ -96,39 +103,52 @@ class LoadPlan:
             df.unpersist()
 
 
-def _settle(states: DataFrame, repeats: DataFrame, edges: DataFrame) -> DataFrame:
-    """One round: decide open landings whose earlier carriers are all decided."""
-    carriers = edges.join(
-        states.select(
-            F.col("file_name").alias("j_file"),
-            F.col("fetched_at").alias("j_at"),
-            F.col("state").alias("j_state"),
-        ),
-        ["j_file", "j_at"],
-    )
-    open_repeats = repeats.join(states.where(F.col("state") == OPEN).select(*LANDING), LANDING, "left_semi")
-    per_id = (
-        open_repeats.join(carriers, LANDING + ["match_id"], "left")
-        .groupBy(*LANDING, "match_id")
+def texts_digest(text_hash: Column) -> Column:
+    """Digest of a set of texts from their 64-bit hashes, whatever their order."""
+    return F.sum(text_hash.cast("decimal(20,0)")).cast("string")
+
+
+def _first_carriers(carriers: DataFrame, states: DataFrame) -> DataFrame:
+    """Per repeated id, the earliest accepted and the earliest open landing carrying it once."""
+    return (
+        carriers.join(states, LANDING)
+        .groupBy("match_id")
         .agg(
-            F.coalesce(F.max(F.col("j_state") == ACCEPTED), F.lit(False)).alias("stored"),
-            F.coalesce(F.max(F.col("j_state") == OPEN), F.lit(False)).alias("pending"),
+            F.min(F.when(F.col("state") == ACCEPTED, _landing_order())).alias("accepted_at"),
+            F.min(F.when(F.col("state") == OPEN, _landing_order())).alias("open_at"),
         )
     )
-    per_landing = per_id.groupBy(*LANDING).agg(
-        F.max(~F.col("stored") & ~F.col("pending")).alias("fails"),
-        F.min(F.col("stored")).alias("all_stored"),
+
+
+def _judge(repeats: DataFrame, carriers: DataFrame, states: DataFrame) -> DataFrame:
+    """`repeats` with `stored` (an earlier landing stored the id) and `pending` (one still may)."""
+    return repeats.join(_first_carriers(carriers, states), "match_id", "left").select(
+        *LANDING,
+        "match_id",
+        "n",
+        F.coalesce(F.col("accepted_at") < _landing_order(), F.lit(False)).alias("stored"),
+        F.coalesce(F.col("open_at") < _landing_order(), F.lit(False)).alias("pending"),
     )
-    return (
-        states.join(per_landing, LANDING, "left")
-        .select(
-            *LANDING,
-            F.when((F.col("state") == OPEN) & F.col("fails"), F.lit(REJECTED))
-            .when((F.col("state") == OPEN) & F.col("all_stored"), F.lit(ACCEPTED))
-            .otherwise(F.col("state"))
-            .alias("state"),
+
+
+def _settle(states: DataFrame, repeats: DataFrame, carriers: DataFrame) -> DataFrame:
+    """One round: decide open landings whose repeated ids are stored, or can no longer be."""
+    open_repeats = repeats.join(states.where(F.col("state") == OPEN).select(*LANDING), LANDING, "left_semi")
+    per_landing = (
+        _judge(open_repeats, carriers, states)
+        .groupBy(*LANDING)
+        .agg(
+            F.max(~F.col("stored") & ~F.col("pending")).alias("fails"),
+            F.min("stored").alias("all_stored"),
         )
     )
+    return states.join(per_landing, LANDING, "left").select(
+        *LANDING,
+        F.when(F.col("fails"), F.lit(REJECTED))
+        .when(F.col("all_stored"), F.lit(ACCEPTED))
+        .otherwise(F.col("state"))
+        .alias("state"),
+    )
 
 
 def plan_load(
@@ -139,12 +159,14 @@ def plan_load(
 ) -> LoadPlan:
     """Plan loading `records` (file_name, fetched_at, payload) against `stored_ids` (match_id).
 
-    The records, keyed by their parsed id, are cached for the several steps over them. The plan's
-    file listings are fixed when it is built, so recomputing a lost partition
+    The records' ids and landing keys are cached for the several steps over them. The
+    plan's file listings are fixed when it is built, so recomputing a lost partition
     reads the same stored ids even after the stored table is appended to.
     """
-    # Ids are parsed once; every later step reads this cache.
-    keyed = records.select(*LANDING, "payload", payload_id(F.col("payload")).alias("match_id")).persist()
+    shared_root(records.sparkSession)
+    keyed = records.select(
+        *LANDING, payload_id(F.col("payload")).alias("match_id"), F.xxhash64("payload").alias("text_hash")
+    ).persist()
     # The stored ids this batch touches. A typical batch is far smaller than the
     # stored table: its ids are broadcast (after a size check) and probed during the
     # scan of the stored ids, so the stored table is never shuffled.
@@ -157,30 +179,26 @@ def plan_load(
     ).first()
     probe = F.broadcast(batch_ids) if stats.ids <= BATCH_ID_BROADCAST_LIMIT else batch_ids
     # The id range reaches the Parquet scan, whose row-group statistics skip the
-    # stored rows outside it; bronze files are sorted, so ranges stay narrow.
+    # stored rows outside it.
     in_range = (
         F.col("match_id").between(stats.lo, stats.hi) if stats.ids else F.lit(False)
     )
     touched = stored_ids.select("match_id").where(in_range).join(probe, "match_id", "left_semi").distinct()
-    new = keyed.join(touched, "match_id", "left_anti").persist()
+    new = keyed.join(touched, "match_id", "left_anti").select(*LANDING, "match_id").persist()
 
-    landings = keyed.select(*LANDING).distinct()
+    landings = keyed.groupBy(*LANDING).agg(
+        F.count(F.lit(1)).alias("n_records"), texts_digest(F.col("text_hash")).alias("digest")
+    )
     bad = new.where(F.col("match_id").isNull()).groupBy(*LANDING).agg(F.count(F.lit(1)).alias("n_bad"))
     carried = new.where(F.col("match_id").isNotNull()).groupBy(*LANDING, "match_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     repeats = carried.where(F.col("n") > 1)
-    edges = (
-        repeats.select(*LANDING, "match_id")
-        .join(
-            carried.select(
-                F.col("file_name").alias("j_file"), F.col("fetched_at").alias("j_at"), "match_id"
-            ),
-            "match_id",
-        )
-        .where(_earlier(F.col("j_file"), F.col("j_at"), F.col("file_name"), F.col("fetched_at")))
+    carriers = (
+        carried.where(F.col("n") == 1)
+        .join(repeats.select("match_id").distinct(), "match_id", "left_semi")
+        .select(*LANDING, "match_id")
     )
-
     states = (
         landings.join(bad, LANDING, "left")
         .join(repeats.select(*LANDING).distinct().withColumn("repeats", F.lit(True)), LANDING, "left")
@@ -192,50 +210,44 @@ def plan_load(
             .alias("state"),
         )
     )
-    n_open = states.where(F.col("state") == OPEN).count() if stats.rows else 0
-    if n_open:
-        # Rounds reuse the edges and grow the plan, so both are checkpointed.
-        shared_root(edges.sparkSession)
-        edges = edges.checkpoint()
+    n_open = 0
+    if stats.rows:
         states = states.checkpoint()
+        n_open = states.where(F.col("state") == OPEN).count()
+    if n_open:
+        # Every round reads these, so they are written once.
+        repeats, carriers = repeats.checkpoint(), carriers.checkpoint()
     while n_open:
-        states = _settle(states, repeats, edges).checkpoint()
+        states = _settle(states, repeats, carriers).checkpoint()
         still_open = states.where(F.col("state") == OPEN).count()
         if still_open >= n_open:
             raise RuntimeError("landing states did not settle")
         n_open = still_open
 
     # Offending ids: null or non-integer ids, and repeated ids no earlier accepted landing stored.
-    judged = (
-        repeats.join(
-            edges.join(
-                states.select(
-                    F.col("file_name").alias("j_file"),
-                    F.col("fetched_at").alias("j_at"),
-                    F.col("state").alias("j_state"),
-                ),
-                ["j_file", "j_at"],
-            ),
-            LANDING + ["match_id"],
-            "left",
-        )
-        .groupBy(*LANDING, "match_id", "n")
-        .agg(F.coalesce(F.max(F.col("j_state") == ACCEPTED), F.lit(False)).alias("stored"))
-    )
-    offenders = judged.where(~F.col("stored")).select(*LANDING, "match_id", "n").unionByName(
-        bad.select(*LANDING, F.lit(None).cast("bigint").alias("match_id"), F.col("n_bad").alias("n"))
+    offenders = (
+        _judge(repeats, carriers, states)
+        .where(~F.col("stored"))
+        .select(*LANDING, "match_id", "n")
+        .unionByName(bad.select(*LANDING, F.lit(None).cast("bigint").alias("match_id"), F.col("n_bad").alias("n")))
     )
 
     accepted = states.where(F.col("state") == ACCEPTED).select(*LANDING)
-    first = (
+    inserted = (
         new.where(F.col("match_id").isNotNull())
         .join(accepted, LANDING, "left_semi")
         .groupBy("match_id")
-        .agg(
-            F.min_by(
-                F.struct(*LANDING, "payload"), F.struct("fetched_at", "file_name")
-            ).alias("first")
-        )
+        .agg(F.min(_landing_order()).alias("first"))
+        .select("match_id", "first.file_name", "first.fetched_at")
+        .persist()
+    )
+    # Exactly one record of the storing landing carries the id. Up to a checked number of
+    # ids, the records are filtered where they are read and payloads are not shuffled.
+    chosen = F.broadcast(inserted) if stats.ids <= BROADCAST_ROW_LIMIT else inserted
+    first = (
+        records.select(*LANDING, "payload", payload_id(F.col("payload")).alias("match_id"))
+        .join(chosen, [*LANDING, "match_id"])
+        .select("match_id", F.struct(*LANDING, "payload").alias("first"))
     )
     # One parse of each inserted payload gives both the lifted columns and the stored fields.
     keys = F.from_json(F.col("first.payload"), INSERT_SCHEMA)
@@ -256,53 +268,89 @@ def plan_load(
         F.col("first.fetched_at").alias("landing_fetched_at"),
         F.lit(batch_id).alias("load_batch"),
     )
-    return LoadPlan(landings=states, inserts=inserts, offenders=offenders, cached=[new, keyed], n_rows=stats.rows)
+    return LoadPlan(
+        landings=states.join(landings, LANDING),
+        inserted=inserted,
+        inserts=inserts,
+        offenders=offenders,
+        cached=[inserted, new, keyed],
+        n_rows=stats.rows,
+    )
+
+
+def pending_landings(warehouse: Warehouse, records: DataFrame, compare_texts: bool = False) -> DataFrame | None:
+    """The records of landings the load log does not hold; None when there are none.
+
+    Only file names and fetch times are read to find them. A logged landing that shows
+    up with another number of records fails the load, since it was incomplete when it was
+    logged; with `compare_texts` its texts are compared too, which reads the payloads.
+    """
+    logged = warehouse.load_log().select(
+        *LANDING, F.col("n_records").alias("logged_records"), F.col("digest").alias("logged_digest")
+    )
+    digest = texts_digest(F.xxhash64("payload")) if compare_texts else F.lit(None).cast("string")
+    landed = (
+        records.groupBy(*LANDING)
+        .agg(F.count(F.lit(1)).alias("n_records"), digest.alias("digest"))
+        .join(logged, LANDING, "left")
+    )
+    is_new = F.col("logged_records").isNull()
+    differs = (F.col("n_records") != F.col("logged_records")) | (F.col("digest") != F.col("logged_digest"))
+    found = landed.agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.count_if(is_new).alias("new"),
+        F.min(F.when(is_new, F.col("fetched_at"))).alias("since"),
+        F.min(F.when(differs, F.struct(*LANDING))).alias("changed"),
+    ).first()
+    if found.changed:
+        raise RuntimeError(
+            f"{found.changed.file_name} fetched at {found.changed.fetched_at} was loaded with other records before"
+        )
+    if not found.new:
+        return None
+    if found.new == found.landings:
+        return records
+    new = landed.where(is_new).select(*LANDING)
+    return records.where(F.col("fetched_at") >= literal_time(found.since)).join(
+        F.broadcast(new) if found.new <= BROADCAST_ROW_LIMIT else new, LANDING, "left_semi"
+    )
 
 
 def load_landings(
-    warehouse: Warehouse, records: DataFrame, load_time: datetime | None = None
+    warehouse: Warehouse, records: DataFrame, load_time: datetime | None = None, compare_texts: bool = False
 ) -> DataFrame:
     """Load every landing of `records` the load log has not seen; return this load's log rows.
 
-    Rows are counted per landing before they are appended, then bronze is appended
-    under a new load batch, and finally the load log records the landings. A rerun
-    finds every landing in the log and writes nothing.
+    Bronze is appended under a new load batch, then the load log records the landings.
+    A rerun finds every landing in the log and writes nothing. A landing must arrive
+    whole: see `pending_landings` for what happens otherwise.
     """
     spark = warehouse.spark
+    pending = pending_landings(warehouse, records, compare_texts)
+    if pending is None:
+        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
     load_time = load_time or now_utc()
     batch_id = new_batch_id(load_time)
-    # One row per landing ever handled; adaptive execution broadcasts it from its
-    # measured size, so the records are filtered where they are read.
-    seen = warehouse.load_log().select(*LANDING)
-    pending = records.join(seen, LANDING, "left_anti")
     plan = plan_load(pending, warehouse.stored_ids(), load_time, batch_id)
-    if not plan.n_rows:
-        plan.release()
-        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
-
-    inserts = plan.inserts.persist()
-    counts = inserts.groupBy(
-        F.col("landing_file").alias("file_name"), F.col("landing_fetched_at").alias("fetched_at")
-    ).agg(F.count(F.lit(1)).alias("n_inserted"))
-    report = (
-        plan.landings.join(counts, LANDING, "left")
-        .select(
-            *LANDING,
-            F.coalesce(F.col("n_inserted"), F.lit(0)).cast("bigint").alias("n_inserted"),
-            (F.col("state") == REJECTED).alias("rejected"),
-            F.lit(batch_id).alias("load_batch"),
-            literal_time(load_time).alias("logged_at"),
-        )
-        .checkpoint()
-    )
     try:
-        if report.isEmpty():
-            return spark.createDataFrame([], LOAD_LOG_SCHEMA)
+        counts = plan.inserted.groupBy(*LANDING).agg(F.count(F.lit(1)).alias("n_inserted"))
+        report = (
+            plan.landings.join(counts, LANDING, "left")
+            .select(
+                *LANDING,
+                F.coalesce(F.col("n_inserted"), F.lit(0)).cast("bigint").alias("n_inserted"),
+                (F.col("state") == REJECTED).alias("rejected"),
+                F.lit(batch_id).alias("load_batch"),
+                literal_time(load_time).alias("logged_at"),
+                "n_records",
+                "digest",
+            )
+            .checkpoint()
+        )
         # Rows clustered by season and league make the files' min/max statistics selective.
-        clustered = inserts.sortWithinPartitions("file_season", "file_league", "match_id")
+        clustered = plan.inserts.sortWithinPartitions("file_season", "file_league", "match_id")
         warehouse.append("bronze", clustered, partition_by=["load_batch"])
         warehouse.append("load_log", report.coalesce(1))
         return report
     finally:
-        inserts.unpersist()
         plan.release()

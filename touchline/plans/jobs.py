@@ -49,7 +49,7 @@ def model(spark: SparkSession, source_dir: str) -> Model:
     return Model(warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
 
 
-def published(spark: SparkSession, source_dir: str) -> marts.PublishedMarts:
+def built(spark: SparkSession, source_dir: str) -> marts.BuiltMarts:
     """The written marts of `source_dir`, rebuilt first if bronze or the seed changed."""
     warehouse = loaded_warehouse(spark, source_dir)
     return marts.ensure_marts(warehouse, read_league_names(spark, source_dir))
@@ -258,44 +258,52 @@ def fact_standings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild all eight marts from bronze and the seed; return their row counts."""
+    """Rebuild all eight marts from bronze and the seed and publish them unchecked; return their row counts."""
     warehouse = loaded_warehouse(spark, source_dir)
-    return marts.build_marts(warehouse, warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
+    counts = marts.build_marts(warehouse, warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
+    marts.publish_marts(warehouse)
+    return counts
 
 
 def team_sides(spark: SparkSession, source_dir: str) -> DataFrame:
-    return published(spark, source_dir).team_sides
+    return built(spark, source_dir).team_sides
 
 
 # Checks.
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.unique_keys(published(spark, source_dir))
+    return checks.unique_keys(built(spark, source_dir))
 
 
 def check_not_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.not_null_keys(published(spark, source_dir))
+    return checks.not_null_keys(built(spark, source_dir))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.orphan_keys(published(spark, source_dir))
+    return checks.orphan_keys(built(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.accepted_values(published(spark, source_dir))
+    return checks.accepted_values(built(spark, source_dir))
 
 
 def check_non_negative_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.negative_scores(published(spark, source_dir))
+    return checks.negative_scores(built(spark, source_dir))
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.quality_report(published(spark, source_dir))
+def quality_report(spark: SparkSession, source_dir: str, fail: bool = False) -> DataFrame:
+    """The seventeen checks over the newest build; with `fail`, a failing check raises an error."""
+    report = checks.quality_report(built(spark, source_dir))
+    if fail:
+        failed = [f"{r.check_name} {r.table_name}.{r.column_name}" for r in report.where(~F.col("passed")).collect()]
+        if failed:
+            raise RuntimeError(f"failed checks: {', '.join(failed)}")
+    return report
 
 
 def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True) -> DataFrame:
-    """Load new landings, publish staging views, check, then publish the marts if the checks pass.
+    """Load new landings, publish staging views, build the marts, and publish them if their checks pass.
 
     Returns one row per step: stage, name, value, ok. With `gate` on, a failing check
     leaves the published marts as they were and reports them unpublished.
@@ -316,7 +324,7 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True)
             )
         )
     ).select(F.lit("load").alias("stage"), "name", "value", F.lit(True).alias("ok"))
-    m = Model(warehouse.bronze(with_fields=True), read_league_names(spark, source_dir))
+    m = marts.ensure_marts(warehouse, read_league_names(spark, source_dir))
     views = publish_staging_views(warehouse).select(
         F.lit("view").alias("stage"), F.col("view_name").alias("name"), "rows", F.lit(True).alias("ok")
     ).withColumnRenamed("rows", "value")
@@ -329,8 +337,16 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True)
     )
     passed = report.where(~F.col("passed")).isEmpty()
     if passed or not gate:
-        counts = marts.build_marts(warehouse, m.bronze, m.seed)
-        publish = counts.select(F.lit("publish").alias("stage"), F.col("table_name").alias("name"), F.col("rows").alias("value"), F.lit(True).alias("ok"))
+        marts.publish_marts(warehouse)
+        publish = reduce(
+            lambda a, b: a.unionByName(b),
+            [
+                getattr(m, name).agg(F.count(F.lit(1)).alias("value")).select(
+                    F.lit("publish").alias("stage"), F.lit(name).alias("name"), "value", F.lit(True).alias("ok")
+                )
+                for name in marts.MART_NAMES
+            ],
+        )
     else:
         publish = spark.createDataFrame(
             [("publish", name, None, False) for name in marts.MART_NAMES], "stage string, name string, value bigint, ok boolean"
@@ -342,7 +358,7 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str, gate: bool = True)
 
 
 def season_final_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.season_final_table(published(spark, source_dir).team_sides)
+    return reports.season_final_table(built(spark, source_dir).team_sides)
 
 
 def league_table_positions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,11 +366,11 @@ def league_table_positions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def team_season_record(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.team_season_record(published(spark, source_dir).fact_match)
+    return reports.team_season_record(built(spark, source_dir).fact_match)
 
 
 def home_away_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.home_away_split(published(spark, source_dir).fact_match)
+    return reports.home_away_split(built(spark, source_dir).fact_match)
 
 
 def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,33 +378,33 @@ def referee_workload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def matches_per_iso_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = published(spark, source_dir)
+    m = built(spark, source_dir)
     return reports.matches_per_iso_week(m.fact_match, m.dim_date)
 
 
 def standings_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = published(spark, source_dir)
+    m = built(spark, source_dir)
     return reports.standings_invariants(m.fact_match, m.fact_standings)
 
 
 def renamed_teams(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.renamed_teams(published(spark, source_dir).dim_team)
+    return reports.renamed_teams(built(spark, source_dir).dim_team)
 
 
 def winner_score_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.winner_score_mismatch(published(spark, source_dir).fact_match)
+    return reports.winner_score_mismatch(built(spark, source_dir).fact_match)
 
 
 def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.head_to_head(published(spark, source_dir).fact_match)
+    return reports.head_to_head(built(spark, source_dir).fact_match)
 
 
 def goals_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.goals_by_matchday(published(spark, source_dir).fact_match)
+    return reports.goals_by_matchday(built(spark, source_dir).fact_match)
 
 
 def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.team_form(published(spark, source_dir).team_sides)
+    return reports.team_form(built(spark, source_dir).team_sides)
 
 
 # Current matches and corrections.

@@ -202,8 +202,8 @@ def _source_state(warehouse: Warehouse, seed: DataFrame) -> str:
     return f"{batch}|{digest.n}|{digest.h}"
 
 
-class PublishedMarts:
-    """The written marts, read as tables; team sides are derived from the written match fact."""
+class BuiltMarts:
+    """The newest build of the marts, read as tables; team sides are derived from the written match fact."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -218,12 +218,11 @@ class PublishedMarts:
         return team_sides(self.warehouse.read("fact_match"))
 
 
-def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> PublishedMarts:
+def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> BuiltMarts:
     """The eight marts as written tables, rebuilt only when bronze or the seed changed since.
 
     Checks and reports then scan columnar tables instead of parsing JSON payloads
-    again for every query. A mart whose last write did not commit (a stopped
-    overwrite) also triggers a rebuild.
+    again for every query. Building publishes nothing: see `publish_marts`.
     """
     state = _source_state(warehouse, seed)
     built = warehouse.read_or_empty(MARTS_STATE, StructType([StructField("state", StringType())])).first()
@@ -231,4 +230,23 @@ def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> PublishedMarts:
     if built is None or built.state != state or not complete:
         build_marts(warehouse, warehouse.bronze(with_fields=True), seed)
         warehouse.overwrite(MARTS_STATE, warehouse.spark.createDataFrame([(state,)], "state string").coalesce(1))
-    return PublishedMarts(warehouse)
+    return BuiltMarts(warehouse)
+
+
+PUBLISHED = "published_marts"
+
+
+def publish_marts(warehouse: Warehouse) -> None:
+    """Make the newest build of all eight marts the published one, in one step.
+
+    Reports and checks build and read newer marts without touching what is published.
+    """
+    rows = [(name, warehouse.location(name)) for name in MART_NAMES]
+    warehouse.overwrite(PUBLISHED, warehouse.spark.createDataFrame(rows, "table_name string, folder string").coalesce(1))
+
+
+def published_folders(warehouse: Warehouse) -> dict[str, str]:
+    """Folder of each published mart by name; empty before the first publication."""
+    if not warehouse.exists(PUBLISHED):
+        return {}
+    return {row.table_name: row.folder for row in warehouse.read(PUBLISHED).collect()}

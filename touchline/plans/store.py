@@ -70,12 +70,14 @@ LOAD_LOG_SCHEMA = StructType(
         StructField("rejected", BooleanType()),
         StructField("load_batch", StringType()),
         StructField("logged_at", TimestampType()),
+        StructField("n_records", LongType()),
+        StructField("digest", StringType()),
     ]
 )
 
 
 # Bumped whenever the stored layout changes, so old tables are never misread.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -135,17 +137,41 @@ class Warehouse:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+    def _entries(self, path: str) -> list[str]:
+        """Names of the visible files and folders in `path`; none if it does not exist."""
+        fs, hpath = self._fs_path(path)
+        if not fs.exists(hpath):
+            return []
+        return [n for n in (f.getPath().getName() for f in fs.listStatus(hpath)) if n[0] not in "._"]
+
+    def location(self, table: str) -> str:
+        """Folder of the newest complete version of a replaced table, or of an appended table."""
+        versions = self._entries(self.path(table) + "/versions")
+        return f"{self.path(table)}/{max(versions)}" if versions else self.path(table)
+
     def exists(self, table: str) -> bool:
-        """True once a write of `table` has committed."""
-        fs, hpath = self._fs_path(self.path(table) + "/_SUCCESS")
-        return bool(fs.exists(hpath))
+        """True once `table` holds committed data files or a complete version.
+
+        Decided from the table's own files, since clusters may write no success marker.
+        """
+        return any(
+            name == "versions" or "=" in name or name.startswith("part-") for name in self._entries(self.path(table))
+        )
 
     def overwrite(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace `table` with the rows of `df`."""
-        writer = df.write.mode("overwrite")
+        """Replace `table` with the rows of `df`.
+
+        The rows go to a folder of their own, which becomes the table once an empty file in
+        `versions` names it. A DataFrame of the version before stays readable, and a stopped
+        write changes nothing. Old versions are kept; delete them by age when nobody reads them.
+        """
+        version = new_batch_id(now_utc())
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        writer.parquet(f"{self.path(table)}/{version}")
+        fs, marker = self._fs_path(f"{self.path(table)}/versions/{version}")
+        fs.create(marker).close()
 
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
@@ -157,7 +183,7 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        return reader.parquet(self.location(table))
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         if self.exists(table):

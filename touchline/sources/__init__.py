@@ -2,6 +2,7 @@
 
 from touchline.sources.files import (
     list_landing_folder,
+    read_landed_files,
     read_landing_files_as_stream,
     read_seed_csv,
     scan_match_files,
@@ -30,6 +31,7 @@ __all__ = [
     "MATCH_RECORDS_SCHEMA",
     "SEASON_PROBES_SCHEMA",
     "read_competitions",
+    "read_landed_files",
     "read_landing_files",
     "read_landing_files_as_stream",
     "read_league_names",
