@@ -17,6 +17,7 @@ from touchline.functions import (
     quarter_label,
     side_points,
     strict_date,
+    strict_wall_clock,
 )
 
 
@@ -68,3 +69,10 @@ def test_strict_date_fails_on_bad_text(spark):
     assert [r[0] for r in df.select(strict_date(F.col("d"), "d")).collect()] == [dt.date(2024, 8, 11), None]
     with pytest.raises(Exception):
         spark.createDataFrame([("x",)], "d string").select(strict_date(F.col("d"), "d")).collect()
+
+
+def test_kickoff_with_an_offset_is_stored_in_utc(spark):
+    texts = ["2024-12-28T15:00:00Z", "2024-12-28T15:00:00+02:00", "2024-12-28T15:00:00", "2024-12-28", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(strict_wall_clock(F.col("t"), "utcDate")).collect()]
+    assert got == [dt.datetime(2024, 12, 28, h) if h is not None else None for h in (15, 13, 15, 0, None)]

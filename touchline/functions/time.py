@@ -13,9 +13,19 @@ def instant_from_text(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
+# A timestamp text that ends in an offset from UTC, such as `2024-12-28T15:00:00+02:00`.
+OFFSET_TEXT = "T.*[+-][0-9]{2}:[0-9]{2}$"
+
+
 def strict_wall_clock(text: Column, what: str) -> Column:
-    """UTC text as a timestamp without zone; text that is not a valid timestamp fails the job."""
-    value = text.try_cast("timestamp_ntz")
+    """Timestamp text as the UTC wall clock without zone; text that is not a valid timestamp fails the job.
+
+    Text with an offset is converted to UTC; text without one is UTC already.
+    """
+    shifted = F.convert_timezone(
+        F.current_timezone(), F.lit("UTC"), text.try_cast("timestamp").cast("timestamp_ntz")
+    )
+    value = F.when(text.rlike(OFFSET_TEXT), shifted).otherwise(text.try_cast("timestamp_ntz"))
     return F.when(
         text.isNotNull() & value.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not a timestamp: "), text)),

@@ -365,6 +365,15 @@ def league_table_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.league_table_positions(loaded_warehouse(spark, source_dir).bronze(with_fields=True))
 
 
+def standings_positions_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.standings_positions_by_matchday(loaded_warehouse(spark, source_dir).bronze(with_fields=True))
+
+
+def match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = loaded_warehouse(spark, source_dir).bronze(with_fields=True)
+    return reports.match_report(bronze, read_league_names(spark, source_dir))
+
+
 def team_season_record(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.team_season_record(built(spark, source_dir).fact_match)
 

@@ -164,6 +164,38 @@ SELECT *, goals_for - goals_against AS goal_difference,
 FROM t"""
 ).replace("\n)\n, t AS", "\n),\nt AS")
 
+STANDINGS_POSITIONS_BY_MATCHDAY_SQL = _q(
+    """SELECT *, CAST(rank() OVER (PARTITION BY competition_id, season_id, group_name, matchday
+                         ORDER BY points DESC, goal_difference DESC, goals_for DESC) AS INTEGER) AS position
+FROM (
+  SELECT d.competition_id, d.season_id, d.group_name, d.matchday, t.team_id, count(s.match_id) AS played,
+         CAST(coalesce(sum(s.points), 0) AS BIGINT) AS points,
+         CAST(coalesce(sum(s.goals_for), 0) AS BIGINT) AS goals_for,
+         CAST(coalesce(sum(s.goals_against), 0) AS BIGINT) AS goals_against,
+         CAST(coalesce(sum(s.goals_for), 0) - coalesce(sum(s.goals_against), 0) AS BIGINT) AS goal_difference
+  FROM (SELECT DISTINCT competition_id, season_id, group_name, matchday FROM team_sides) d
+  JOIN (SELECT DISTINCT competition_id, season_id, group_name, team_id FROM team_sides) t
+    ON t.competition_id IS NOT DISTINCT FROM d.competition_id AND t.season_id IS NOT DISTINCT FROM d.season_id
+   AND t.group_name IS NOT DISTINCT FROM d.group_name
+  LEFT JOIN team_sides s
+    ON s.competition_id IS NOT DISTINCT FROM d.competition_id AND s.season_id IS NOT DISTINCT FROM d.season_id
+   AND s.group_name IS NOT DISTINCT FROM d.group_name AND s.team_id IS NOT DISTINCT FROM t.team_id
+   AND coalesce(s.matchday, -2147483648) <= coalesce(d.matchday, -2147483648)
+  GROUP BY ALL
+)"""
+)
+
+MATCH_REPORT_SQL = _q(
+    f"""SELECT f.match_id, f.kickoff, b.file_season AS season_label, {_text('$.competition.name')} AS official_name,
+       l.display_name, {_text('$.area.name')} AS country, f.matchday,
+       {_text('$.homeTeam.name')} AS home_team, {_text('$.awayTeam.name')} AS away_team,
+       f.status, f.winner, f.home_goals, f.away_goals,
+       coalesce((SELECT list(DISTINCT r.referee_name ORDER BY r.referee_name) FROM bridge_match_referee r
+                 WHERE r.match_id = f.match_id AND r.referee_name IS NOT NULL), []) AS referees
+FROM fact_match f JOIN bronze b ON b.match_id = f.match_id
+LEFT JOIN league_names l ON l.league_code = {_text('$.competition.code')}"""
+)
+
 TEAM_SEASON_RECORD_SQL = _q(
     """SELECT competition_id, season_id, team_id, count(*) AS played,
        count(*) FILTER (WHERE points = 3) AS won, count(*) FILTER (WHERE points = 1) AS drawn,

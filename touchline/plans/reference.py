@@ -34,6 +34,8 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_standings": model_sql.FACT_STANDINGS_SQL,
     "season_final_table": model_sql.SEASON_FINAL_TABLE_SQL,
     "league_table_positions": model_sql.LEAGUE_TABLE_POSITIONS_SQL,
+    "standings_positions_by_matchday": model_sql.STANDINGS_POSITIONS_BY_MATCHDAY_SQL,
+    "match_report": model_sql.MATCH_REPORT_SQL,
     "team_season_record": model_sql.TEAM_SEASON_RECORD_SQL,
     "home_away_split": model_sql.HOME_AWAY_SPLIT_SQL,
     "referee_workload": model_sql.REFEREE_WORKLOAD_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from touchline.functions import (
 from touchline.operators.sizing import broadcast_if_small
 from touchline.plans import staging
 from touchline.plans.marts import team_sides
+from touchline.plans.store import shared_root
 
 
 
@@ -82,26 +85,100 @@ def home_away_split(matches: DataFrame) -> DataFrame:
     )
 
 
-def league_table_positions(bronze: DataFrame) -> DataFrame:
-    """League table per competition, season and group, ranked by points, goal difference, goals.
+LEAGUE = ["competition_id", "season_id", "group_name"]
+
+
+def best_first():
+    """League table order: points, then goal difference, then goals scored."""
+    return [F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc()]
+
+
+def _league_figures(bronze: DataFrame, *keys: str) -> DataFrame:
+    """Matches played, points and goals per league (competition, season and group) and `keys`.
 
-    Teams equal on all three share a position (1 + the number of teams ahead).
     The group text is read in the same payload parse as the match fields.
     """
     matches = staging.stage_matches(bronze, extra_text_fields=("group",)).withColumnRenamed(
         "group", "group_name"
     )
-    sides = team_sides(matches, carry=("group_name",))
-    table = sides.groupBy("competition_id", "season_id", "group_name", "team_id").agg(
+    return team_sides(matches, carry=("group_name",)).groupBy(*LEAGUE, *keys).agg(
         F.count(F.lit(1)).alias("played"),
         F.sum("points").cast("bigint").alias("points"),
         F.sum(F.coalesce("goals_for", F.lit(0))).cast("bigint").alias("goals_for"),
         F.sum(F.coalesce("goals_against", F.lit(0))).cast("bigint").alias("goals_against"),
-    ).withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
-    ranking = Window.partitionBy("competition_id", "season_id", "group_name").orderBy(
-        F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc()
     )
-    return table.withColumn("position", F.rank().over(ranking))
+
+
+def league_table_positions(bronze: DataFrame) -> DataFrame:
+    """League table per competition, season and group, ranked by points, goal difference, goals.
+
+    Teams equal on all three share a position (1 + the number of teams ahead).
+    """
+    table = _league_figures(bronze, "team_id").withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    return table.withColumn("position", F.rank().over(Window.partitionBy(*LEAGUE).orderBy(*best_first())))
+
+
+def standings_positions_by_matchday(bronze: DataFrame) -> DataFrame:
+    """The league table after every matchday, for charts of how positions changed.
+
+    Every team of a league has a row for each of its matchdays, played or not, with its
+    figures so far; a null matchday comes before all others. The last matchday equals
+    `league_table_positions`. Matches are summed per team and matchday before anything is
+    joined, so the windows see one row per team and matchday.
+    """
+    figures = ["played", "points", "goals_for", "goals_against"]
+    shared_root(bronze.sparkSession)
+    played = _league_figures(bronze, "team_id", "matchday").checkpoint()
+    teams = played.select(*LEAGUE, "team_id").distinct().alias("t")
+    days = played.select(*LEAGUE, "matchday").distinct().alias("d")
+    same_league = reduce(lambda a, b: a & b, [F.col(f"t.{c}").eqNullSafe(F.col(f"d.{c}")) for c in LEAGUE])
+    absent = teams.join(days, same_league).select(
+        *[f"t.{c}" for c in LEAGUE], "team_id", "matchday", *[F.lit(0).cast("bigint").alias(c) for c in figures]
+    )
+    so_far = (
+        Window.partitionBy(*LEAGUE, "team_id")
+        .orderBy(F.col("matchday").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    table = (
+        played.unionByName(absent)
+        .groupBy(*LEAGUE, "team_id", "matchday")
+        .agg(*[F.sum(c).alias(c) for c in figures])
+        .select(*LEAGUE, "matchday", "team_id", *[F.sum(c).over(so_far).alias(c) for c in figures])
+        .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    )
+    return table.withColumn("position", F.rank().over(Window.partitionBy(*LEAGUE, "matchday").orderBy(*best_first())))
+
+
+def match_report(bronze: DataFrame, seed: DataFrame) -> DataFrame:
+    """Every stored match with the names it was played under, for readers instead of joins.
+
+    `bronze` carries its parsed payload fields, so one scan gives everything but the seed.
+
+    Names come from the match's own payload, so a renamed team has the name it had then and
+    a match whose competition id is unusable still has its league. `display_name` is the
+    seed's name for the league code, or null. `referees` lists distinct names in code point
+    order and is empty when there are none.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact(F.transform("fields.referees", lambda r: r["name"]))))
+    matches = staging.stage_matches(bronze, carry=("file_season", "fields"))
+    labels = broadcast_if_small(seed.groupBy("league_code").agg(F.min("display_name").alias("display_name")))
+    return matches.join(labels, F.col("fields.competition.code") == F.col("league_code"), "left").select(
+        "match_id",
+        "kickoff",
+        F.col("file_season").alias("season_label"),
+        F.col("fields.competition.name").alias("official_name"),
+        "display_name",
+        F.col("fields.area.name").alias("country"),
+        "matchday",
+        F.col("fields.homeTeam.name").alias("home_team"),
+        F.col("fields.awayTeam.name").alias("away_team"),
+        "status",
+        "winner",
+        "home_goals",
+        "away_goals",
+        F.coalesce(names, F.array().cast("array<string>")).alias("referees"),
+    )
 
 
 def referee_workload(bronze: DataFrame) -> DataFrame:

@@ -54,13 +54,15 @@ STAGE_MATCHES_COLUMNS = [
 ]
 
 
-def stage_matches(bronze: DataFrame, extra_text_fields: tuple[str, ...] = ()) -> DataFrame:
+def stage_matches(
+    bronze: DataFrame, extra_text_fields: tuple[str, ...] = (), carry: tuple[str, ...] = ()
+) -> DataFrame:
     """One typed row per bronze row, nothing filtered.
 
     The kickoff is the UTC wall clock without zone; text that is not a timestamp
     fails the job. Ids and scores read as integers (null when not integers; negative
     values kept); winner and duration stay text. `extra_text_fields` adds top-level
-    payload fields as text columns from the same parse.
+    payload fields as text columns from the same parse; `carry` keeps columns of bronze.
     """
     schema = StructType(
         PAYLOAD_MATCH_SCHEMA.fields + [StructField(name, StringType()) for name in extra_text_fields]
@@ -74,6 +76,7 @@ def stage_matches(bronze: DataFrame, extra_text_fields: tuple[str, ...] = ()) ->
         "away_team_id",
         "status",
         p.alias("p"),
+        *carry,
     ).select(
         "match_id",
         "kickoff",
@@ -90,6 +93,7 @@ def stage_matches(bronze: DataFrame, extra_text_fields: tuple[str, ...] = ()) ->
         int_from_text(F.col("p.score.halfTime.home"), "int").alias("ht_home_goals"),
         int_from_text(F.col("p.score.halfTime.away"), "int").alias("ht_away_goals"),
         *[F.col("p").getField(name).alias(name) for name in extra_text_fields],
+        *carry,
     )
 
 

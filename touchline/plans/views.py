@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from touchline.functions.time import OFFSET_TEXT
 from touchline.plans.store import BRONZE_COLUMNS, Warehouse
 
 BRONZE_VIEW = "bronze_current"
@@ -29,9 +30,16 @@ def _strict(text: str, data_type: str, what: str) -> str:
     )
 
 
+# Text with an offset is converted to UTC first, so that the strict cast reads its UTC wall clock.
+UTC_KICKOFF = (
+    f"(CASE WHEN utc_date RLIKE '{OFFSET_TEXT}' AND try_cast(utc_date AS TIMESTAMP) IS NOT NULL "
+    "THEN CAST(convert_timezone(current_timezone(), 'UTC', CAST(try_cast(utc_date AS TIMESTAMP) AS TIMESTAMP_NTZ)) AS STRING) "
+    "ELSE utc_date END)"
+)
+
 STAGING_VIEW_SQL = {
     "stage_matches": f"""
-SELECT match_id, {_strict('utc_date', 'TIMESTAMP_NTZ', 'utcDate')} AS kickoff, matchday, home_team_id,
+SELECT match_id, {_strict(UTC_KICKOFF, 'TIMESTAMP_NTZ', 'utcDate')} AS kickoff, matchday, home_team_id,
        away_team_id, status,
        {_int('fields.competition.id')} AS competition_id, {_int('fields.season.id')} AS season_id,
        fields.score.winner AS winner, fields.score.duration AS duration,
