@@ -10,6 +10,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from touchline.llm import language, packing, pieces, quality, toxicity
@@ -142,7 +144,9 @@ def test_pieces_round_trip_and_best_score(spark):
     decoded = {r.doc_id: r.text for r in pieces.decode_pieces(encoded, path).collect()}
     assert all(decoded[r.doc_id] == (r.text or "") for r in rows.collect())
     with open(path, "rb") as file:
-        codec = pieces.PieceCodec(file.read())
+        model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    codec = pieces.PieceCodec(model.SerializeToString())
     known = {word: score for word, (_, score, _) in codec._automaton.items()}
     for word in ["▁thereafter", "▁andand", "ononthe"]:
         best = [0.0] + [-np.inf] * len(word)
@@ -150,3 +154,13 @@ def test_pieces_round_trip_and_best_score(spark):
             best[end] = max((best[a] + known[word[a:end]] for a in range(end) if word[a:end] in known), default=-np.inf)
         spelled = [codec._spelled[i].decode().replace(" ", "▁") for i in codec.segment(word)]
         assert "".join(spelled) == word and sum(known[p] for p in spelled) == best[-1]
+
+
+def test_merged_pieces_equal_the_models_own_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    codec, own = pieces.PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    pick = random.Random(6)
+    texts = ["the cat and the other one", *filter(None, ODD_TEXTS), *made_up_corpus(40)[0]]
+    texts += ["".join(pick.choice(pick.choice(["a b  e", "then on", "\n  xé名𝔘=-", "aaa   ---="])) for _ in range(pick.randint(1, 30))) for _ in range(2000)]
+    assert [ids.tolist() for ids in codec.encode(texts)] == own.encode(texts)

@@ -1,12 +1,17 @@
-"""Encoding texts into SentencePiece ids with a unigram (Viterbi) search, and decoding them.
+"""Encoding texts into SentencePiece ids with one pass over their characters, and decoding them.
 
 An Aho-Corasick automaton over all pieces reads a string once. Wherever pieces end, its
-output links name them all, and each one relaxes the best score of that position. What no
-piece covers becomes byte pieces, or the unknown piece if the vocabulary has none.
+output links name them all. What happens next depends on the model's type:
 
+- Unigram: each piece relaxes the best score of that position (Viterbi). Of equally good
+  segmentations, the one whose last piece is longest wins.
+- BPE: scores are the order of merges. Merging leaves exactly one segmentation in which
+  every two neighbours, taken alone, would stay as they are. So a string's start up to any
+  position has one last piece, the one that may follow the last piece before it.
+
+What no piece covers becomes byte pieces, or the unknown piece if the vocabulary has none.
 Every text is encoded whole and decodes to itself, a null text like the empty one: no ids.
-Repeated rows get the same ids. Of equally good segmentations, the one whose last piece is
-longest wins.
+Repeated rows get the same ids.
 """
 
 from __future__ import annotations
@@ -14,18 +19,20 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from sentencepiece import sentencepiece_model_pb2
 
 from touchline.llm.batches import text_slices, texts_of
 
 SPACE = "▁"  # stands for a space in pieces
 CACHED_WORDS = 400_000
+CACHED_PAIRS = 400_000
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -42,8 +49,15 @@ class PieceCodec:
         self._unknown_score = min(vocabulary.get_score(i) for i in plain) - _UNKNOWN_PENALTY
         self._single = {names[i] for i in plain if len(names[i]) == 1}
         self._automaton = ahocorasick.Automaton()
+        kind = sentencepiece_model_pb2.ModelProto.FromString(model).trainer_spec
+        self._merges = kind.model_type == kind.BPE
+        self._names, self._ids = names, {names[i]: i for i in plain}
+        self._scores = {names[i]: vocabulary.get_score(i) for i in plain if len(names[i]) > 1}
+        self._halves = {name: self._last_merge(name) for name in self._scores} if self._merges else {}
+        self._stay: dict[tuple[str, str], bool] = {}
         for i in plain:
-            self._automaton.add_word(names[i], (len(names[i]), vocabulary.get_score(i), i))
+            if self._halves.get(names[i], True):
+                self._automaton.add_word(names[i], (len(names[i]), vocabulary.get_score(i), i))
         self._automaton.make_automaton()
         self._spelled = [b""] * size
         for i in plain:
@@ -56,6 +70,65 @@ class PieceCodec:
         self._known: dict[str, bytes] = {}
 
     def segment(self, word: str) -> list[int]:
+        """The ids of the pieces that the model's own rule, merges or the highest total score, spells `word` with."""
+        return self._merged(word) if self._merges else self._likeliest(word)
+
+    def _last_merge(self, name: str) -> tuple[str, str] | None:
+        """The two parts that merging the characters of a piece joins last, or None if it never gets to the piece."""
+        parts = list(name)
+        while len(parts) > 2:
+            scores = [self._scores.get(a + b, -np.inf) for a, b in pairwise(parts)]
+            if (best := max(scores)) == -np.inf:
+                return None
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts[0], parts[1]
+
+    def _stays(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two neighbouring pieces gives these two pieces.
+
+        Their merges are undone from the last one back. A merge across the border must never
+        have been due before the merge undone; of equal scores, the one further left is.
+        """
+        scores, halves = self._scores, self._halves
+        if left + right in scores:
+            return False
+        while True:
+            first, second = scores.get(left, np.inf), scores.get(right, np.inf)
+            if first < second:
+                left = halves[left][1]
+                if scores.get(left + right, -np.inf) > first:
+                    return False
+            elif second < np.inf:
+                right = halves[right][0]
+                if scores.get(left + right, -np.inf) >= second:
+                    return False
+            else:
+                return True
+
+    def _merged(self, word: str) -> list[int]:
+        """The ids that are left of `word` once all merges are done."""
+        names, stay = self._names, self._stay
+        back = ["", *word]  # the last piece up to each position: its character, unless a longer piece fits
+        for last, (length, _, piece) in self._automaton.iter(word):
+            if length > 1 and len(back[last + 1]) == 1:
+                pair = back[last + 1 - length], names[piece]
+                if (fits := stay.get(pair)) is None:
+                    fits = stay[pair] = not pair[0] or self._stays(*pair)
+                if fits:
+                    back[last + 1] = pair[1]
+        ids: list[int] = []
+        size = len(word)
+        while size:
+            name = back[size]
+            if name in self._ids:
+                ids.append(self._ids[name])
+            else:
+                ids += [self._bytes[b] for b in reversed(name.encode())] if self._bytes else [self._unknown]
+            size -= len(name)
+        return ids[::-1]
+
+    def _likeliest(self, word: str) -> list[int]:
         """The ids of the pieces with the highest total score that spell `word`."""
         size = len(word)
         best, back = [0.0] + [-np.inf] * size, [(1, self._unknown)] * (size + 1)
@@ -90,6 +163,8 @@ class PieceCodec:
         words = [self._words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self._known) > CACHED_WORDS:
             self._known = {}
+        if len(self._stay) > CACHED_PAIRS:
+            self._stay.clear()
         for word in set(chain.from_iterable(words)) - self._known.keys():
             self._known[word] = np.array(self.segment(word), np.int32).tobytes()
         return [np.frombuffer(b"".join(map(self._known.__getitem__, found)), np.int32) for found in words]
