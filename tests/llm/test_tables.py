@@ -70,6 +70,20 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert lines.drop_boilerplate_lines(pages.where("false")).count() == 0
 
 
+def test_short_pages_lose_boilerplate_and_near_copies_keep_their_lines(spark):
+    pick = random.Random(8)
+
+    def words(n):
+        return " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(n))
+
+    menu, article = "Home, results, tables, teams and the whole archive", [words(60) for _ in range(10)]
+    stories = [f"{menu}\n{words(30)}" for _ in range(20)]
+    copies = ["\n".join([*article, f"Seen {i} times"]) for i in range(10)]
+    pages = spark.createDataFrame([("a", text) for text in [*stories, f"{menu}\nSoon.", menu, *copies]], "source string, text string")
+    found = [row.text for row in lines.drop_boilerplate_lines(pages, ratio=0.1).collect()]
+    assert sorted(found) == sorted([*(story.split("\n")[1] for story in stories), "Soon.", "", *copies])
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 6)).astype(float)

@@ -1,11 +1,10 @@
 """Boilerplate lines: lines that many pages of one site share.
 
 For every site, the number of pages that contain a line is divided by the site's number
-of pages; lines above a ratio are boilerplate and leave every page of that site. Copies
-of a page count as one page, so that an article's own copies don't turn its lines into
-boilerplate. For the same reason a page that would lose most of its text stays whole: it
-is a copy of other pages rather than an article in a common frame, and is left to
-near-duplicate removal.
+of pages; lines above a ratio are boilerplate and leave every page of that site, however
+little is left of it. Copies and near copies of a page count as one page, so that an
+article's own copies don't turn its lines into boilerplate. Pages that differ in hardly
+anything but a few words of a long common frame are near copies too.
 
 Lines are compared without the white space around them, and blank lines always stay.
 Pages with a null site or text stay as they are. Repeated rows are treated alike.
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.sampling import stored
+from touchline.llm.simhash import near_duplicates
 
 BOILERPLATE_RATIO = 0.01
 MIN_PAGES = 5
-MAX_LOST_SHARE = 0.5
 
 
 def boilerplate_lines(pages: DataFrame, site: str, text: str, ratio: float, min_pages: int) -> DataFrame:
@@ -29,9 +28,12 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, ratio: float, min_
     hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
     known = pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
     different = known.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), hashes.alias("lines")).dropDuplicates(["site", "page"])
-    different = stored(different, "pages")
-    totals = different.groupBy("site").agg(F.count("*").alias("pages"))
-    frequent = different.select("site", F.explode("lines").alias("line")).groupBy("site", "line").count().where(F.col("count") >= min_pages)
+    alike = near_duplicates(known.select(F.xxhash64(text).alias("page"), F.col(text).alias("text")), "page")
+    groups = alike.where("component_id != id").select(F.col("id").alias("page"), F.col("component_id").alias("group")).distinct()
+    different = stored(different.join(groups, "page", "left").select("site", F.coalesce("group", "page").alias("group"), "lines"), "pages")
+    totals = different.groupBy("site").agg(F.count_distinct("group").alias("pages"))
+    each = different.select("site", "group", F.explode("lines").alias("line")).distinct()
+    frequent = each.groupBy("site", "line").count().where(F.col("count") >= min_pages)
     found = frequent.join(totals, "site").where(F.col("count") > ratio * F.col("pages"))
     return found.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
@@ -46,9 +48,7 @@ def drop_boilerplate_lines(
         own_site, own_lines = own_site + "_", own_lines + "_"
     joined = pages.join(found.toDF(own_site, own_lines), F.col(site) == F.col(own_site), "left")
     left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(own_lines, F.xxhash64(F.trim(line))))
-    cleaned = F.array_join(left, "\n")
-    most = F.length(cleaned) >= (1 - MAX_LOST_SHARE) * F.length(text)
-    changed = F.when(F.col(own_lines).isNotNull() & most, cleaned).otherwise(F.col(text))
+    changed = F.when(F.col(own_lines).isNotNull(), F.array_join(left, "\n")).otherwise(F.col(text))
     return joined.withColumn(text, changed).select(pages.columns)
 
 
