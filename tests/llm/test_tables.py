@@ -84,6 +84,15 @@ def test_short_pages_lose_boilerplate_and_near_copies_keep_their_lines(spark):
     assert sorted(found) == sorted([*(story.split("\n")[1] for story in stories), "Soon.", "", *copies])
 
 
+def test_small_sites_lose_lines_that_most_of_their_pages_share(spark):
+    menu = "Home and results"
+    rows = [("four", f"{menu}\nstory {n} of this site") for n in ("one", "two", "three", "four")] + [("single", f"{menu}\nall there is")]
+    rows += [("six", f"{menu}\nreport {n} on it" if n in "abc" else f"report {n} on it") for n in "abcdef"]
+    pages = spark.createDataFrame(rows, "source string, text string")
+    expected = [(site, text.replace(f"{menu}\n", "") if site == "four" else text) for site, text in rows]
+    assert sorted(map(tuple, lines.drop_boilerplate_lines(pages).collect())) == sorted(expected)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 6)).astype(float)

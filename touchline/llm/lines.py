@@ -4,7 +4,8 @@ For every site, the number of pages that contain a line is divided by the site's
 of pages; lines above a ratio are boilerplate and leave every page of that site, however
 little is left of it. Copies and near copies of a page count as one page, so that an
 article's own copies don't turn its lines into boilerplate. Pages that differ in hardly
-anything but a few words of a long common frame are near copies too.
+anything but a few words of a long common frame are near copies too. A boilerplate line is
+also on a least number of pages or, on sites with few pages, on two or more and most of them.
 
 Lines are compared without the white space around them, and blank lines always stay.
 Pages with a null site or text stay as they are. Repeated rows are treated alike.
@@ -33,8 +34,9 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, ratio: float, min_
     different = stored(different.join(groups, "page", "left").select("site", F.coalesce("group", "page").alias("group"), "lines"), "pages")
     totals = different.groupBy("site").agg(F.count_distinct("group").alias("pages"))
     each = different.select("site", "group", F.explode("lines").alias("line")).distinct()
-    frequent = each.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    found = frequent.join(totals, "site").where(F.col("count") > ratio * F.col("pages"))
+    frequent = each.groupBy("site", "line").count().where(F.col("count") >= min(2, min_pages))
+    enough = (F.col("count") >= min_pages) | (2 * F.col("count") > F.col("pages"))
+    found = frequent.join(totals, "site").where(enough & (F.col("count") > ratio * F.col("pages")))
     return found.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
