@@ -125,6 +125,21 @@ def test_pages_keep_the_article_only(spark):
     assert html.fit_extraction(rows.where("false")).extract([""]) == [""]
 
 
+def test_articles_within_forms_and_framed_bodies_are_kept():
+    page = (
+        '<body><nav><a href="/">Home</a></nav><article><h1>Title {0}</h1><p>First words of {0}.<p>Second part, long enough to read.</article>'
+        '<div class="ad">Buy it now.</div><footer>&copy; site</footer>'
+    )
+    model = html.fit_pages([page.format(i) for i in range(40)])
+    story = "<h1>Cup final</h1><p>The home side won again.</p>"
+    around = '<nav><a href="/">Home</a></nav>{}<div class="sidebar"><p>Tables.</p></div>'
+    for frame in ['<form id="aspnetForm">{}</form>', '<body class="has-sidebar">{}</body>', '<div class="sidebar-page">{}</div>']:
+        assert model.extract([frame.format(around.format(f"<article>{story}</article>"))]) == ["Cup final\n\nThe home side won again."]
+    assert model.extract([f'<div class="sidebar"><nav><a href="/">Home</a></nav>{story}</div>']) == ["Cup final\n\nThe home side won again."]
+    replies = f'<article>{story}</article><div class="comments"><article><p>I disagree, as ever.</p></article></div>'
+    assert model.extract([replies]) == ["Cup final\n\nThe home side won again."]
+
+
 def test_archives_round_trip_with_and_without_dictionary(spark, scratch):
     pages = [(f"urn:{i}", f"http://h/{i}" if i % 3 else None, "urn:0" if i == 5 else None, "D", f"<p>page {i % 7}</p>" * i) for i in range(60)] + [("urn:x", None, None, "D", None)]
     records = spark.createDataFrame(pages, "record_id string, url string, refers_to string, payload_digest string, payload string")

@@ -37,7 +37,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_WORDS = re.compile("[a-z]+")
+# Names such as `has-sidebar` tell what stands elsewhere on the page.
+_WORDS = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+|([a-z]+)")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -49,6 +50,8 @@ _AROUND = frozenset(
     "discussion footer form login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Surroundings that hold articles or posts of their own.
+_APART = frozenset("comment comments discussion related replies reply".split())
 _CLOSED_BY_SAME = frozenset("p li dt dd option tr td th".split())
 
 
@@ -63,14 +66,24 @@ class Block:
 
 
 def _place(tag: str, attributes: str, outer: str) -> str:
-    """Whether an element stands for the article (`main`), its surroundings (`around`) or neither, as its parent does."""
+    """Whether an element stands for the article (`main`), its surroundings (`around`) or neither, as its parent does.
+
+    An article may stand within surroundings, unless these hold texts of their own (`apart`).
+    The page's body, and a form outside the article, may hold the whole page and tell nothing.
+    """
+    if outer == "apart" or tag in ("html", "body"):
+        return outer
     names = {tag}
     if "=" in attributes:
         names.update(word for value in _NAMES.findall(attributes) for word in _WORDS.findall(value.lower()))
+    if tag == "form" and outer != "main":
+        names.discard("form")
+    if names & _APART:
+        return "apart"
     if names & _AROUND:
         return "around"
     if names & _MAIN:
-        return "main" if outer != "around" else outer
+        return "main"
     return "around" if "header" in names and outer != "main" else outer
 
 
@@ -84,7 +97,8 @@ def read_blocks(page: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            blocks.append(Block(text, stack[-1][0], stack[-1][1], min(1.0, linked / len(text))))
+            tag, place = stack[-1]
+            blocks.append(Block(text, tag, "around" if place == "apart" else place, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -120,12 +134,11 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def features_of(block: Block, hidden: bool = False) -> list[str]:
-    """Names of the block's features: what its ancestors stand for or, if they don't tell or are `hidden`, its tag and text."""
-    if block.place != "none" and not hidden:
-        return [f"place {block.place}", "", ""]
+    """Names of the block's features: its tag, its text and, unless they don't tell or are `hidden`, what its ancestors stand for."""
+    place = "" if hidden or block.place == "none" else f"place {block.place}"
     words = block.text.count(" ") + 1
     text = f"words {min(words.bit_length(), 8)}, linked {round(3 * block.linked)}, stop {block.text[-1] in '.!?:;'}"
-    return [text, f"tag {block.tag}", "letter" if block.text[0].isalnum() else f"mark {block.text[0]}"]
+    return [place, text, f"tag {block.tag}", "letter" if block.text[0].isalnum() else f"mark {block.text[0]}"]
 
 
 @dataclass
@@ -141,7 +154,10 @@ class PageModel:
         read = [read_blocks(page) for page in pages]
         blocks = [block for page in read for block in page]
         get = self.weights.get
-        emissions = np.array([self.bias + sum(get(name, 0.0) for name in features_of(block)) for block in blocks])
+        # Where everything stands within surroundings, these are a frame of the whole page and tell nothing.
+        framed = [hidden for page in read for hidden in [all(block.place == "around" for block in page)] * len(page)]
+        names = map(features_of, blocks, framed)
+        emissions = np.array([self.bias + sum(get(name, 0.0) for name in found) for found in names])
         sizes = np.array([len(page) for page in read], np.int64)
         first = np.zeros(len(blocks), bool)
         first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
@@ -158,19 +174,25 @@ def fit_pages(pages: list[str]) -> PageModel:
         blocks = read_blocks(page)
         if not any(block.place == "main" for block in blocks):
             continue
+        hidden = number % 4 == 3
+        main = [block for block in blocks if block.place == "main"]
         for block in [b for b in blocks if b.place == "around" and random.random() < 0.5]:
             # Notices and comments may stand anywhere, also within an article, and be paragraphs too.
+            # Only the place tells notices that read like the article from lists of links within it.
             blocks.remove(block)
-            moved = Block(block.text, str(random.choice([block.tag, "p"])), block.place, block.linked)
+            like = block if hidden else main[random.integers(len(main))]
+            moved = Block(like.text, str(random.choice([block.tag, "p"])), block.place, like.linked)
             blocks.insert(int(random.integers(len(blocks) + 1)), moved)
+            if not hidden:
+                blocks.insert(int(random.integers(len(blocks) + 1)), Block(block.text, block.tag, "main", block.linked))
         for i, block in enumerate(blocks):
-            rows.append([1] + [names.setdefault(name, len(names)) for name in features_of(block, hidden=number % 4 == 3)])
+            rows.append([1] + [names.setdefault(name, len(names)) for name in features_of(block, hidden)])
             first.append(i == 0)
             labels.append(int(block.place == "main"))
     # Where no page names an article, a block counts as main for its place alone.
     if not rows:
         return PageModel({"place around": -4.0}, 1.0, crf.Chain())
-    chain, weights = crf.fit(np.array(rows), len(names), np.array(first), np.array(labels), decay=0.005)
+    chain, weights = crf.fit(np.array(rows), len(names), np.array(first), np.array(labels), rounds=300, decay=0.005)
     return PageModel({name: float(weights[i]) for name, i in names.items() if i > 1}, float(weights[1]), chain)
 
 
