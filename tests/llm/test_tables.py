@@ -140,6 +140,11 @@ def test_articles_within_forms_and_framed_bodies_are_kept():
     assert model.extract([replies]) == ["Cup final\n\nThe home side won again."]
 
 
+def test_text_after_a_self_closing_icon_is_kept():
+    page = '<p>Before</p><svg class="icon"/><p>Between</p><svg width="9"><path d="M0"/><text>icon</text></svg><p>After</p>'
+    assert [block.text for block in html.read_blocks(page)] == ["Before", "Between", "After"]
+
+
 def test_archives_round_trip_with_and_without_dictionary(spark, scratch):
     pages = [(f"urn:{i}", f"http://h/{i}" if i % 3 else None, "urn:0" if i == 5 else None, "D", f"<p>page {i % 7}</p>" * i) for i in range(60)] + [("urn:x", None, None, "D", None)]
     records = spark.createDataFrame(pages, "record_id string, url string, refers_to string, payload_digest string, payload string")

@@ -31,6 +31,7 @@ TRAINING_PAGES = 1000
 _ATTRIBUTES = r"""((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*+(?<=/)>"
     r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+){_ATTRIBUTES}(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)",
