@@ -14,91 +14,23 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections import deque
 from collections.abc import Iterator
-from itertools import accumulate
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
-from touchline.llm.batches import text_slices, texts_of
+from touchline.llm.batches import text_slices
+from touchline.llm.tokens import word_tokenizer
 
 WINDOW = 4096
 CLOSING_ID = 2
 SENTENCE_CUT = 8  # price of a cut after a sentence, in tokens of padding
 INNER_CUT = 64  # price of a cut elsewhere
 STRETCH = 1 << 18  # tokens planned at once
-CACHED_WORDS = 500_000
-_END_MARKS = ".,;:!?%$*&#\"')"
-# Byte-level vocabularies write a visible byte as its own character, the n-th other one as character 256 + n.
-_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
-_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN_BYTES)}
-
-
-class WordTokenizer:
-    """Token ids of texts, for byte-level tokenizers in lower case that never join what a space parts.
-
-    Each word is encoded once and then looked up; the table of words is emptied when full.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[str, bytes] = {"": b""}
-        vocabulary = self._tokenizer.get_vocab()
-        self.sentence_ends = np.array([i for i in (vocabulary.get(f"{c}</w>", vocabulary.get(c)) for c in ".!?") if i is not None])
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each without the marks that end it and in small letters if it is ASCII."""
-        parts = []
-        for word in words:
-            core = word.rstrip(_END_MARKS)
-            rest = word[len(core) :]
-            parts.append((word, core.lower(), rest) if core.isascii() and core[-1:].isalpha() else (word, word, ""))
-        new = {x for _, core, rest in parts for x in (core, rest)} - self._ids.keys()
-        # Composed words of small letters need no normalising and no splitting, only their bytes spelled as characters.
-        plain = [x for x in new if x.isalpha() and x.islower() and x == x.lower() and is_normalized("NFC", x)]
-        tokenize = self._tokenizer.model.tokenize
-        spelled = [x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for x in plain]
-        self._ids.update((x, array("I", [token.id for token in tokenize(y)]).tobytes()) for x, y in zip(plain, spelled, strict=True))
-        self._encode_others(list(new.difference(plain)))
-        known = self._ids
-        known.update([(word, known[core] + known[rest]) for word, core, rest in parts])
-
-    def _encode_others(self, words: list[str]) -> None:
-        """Encode words joined by spaces, which saves calls, and tell their ids apart by position."""
-        for at in range(0, len(words), 512):
-            some = words[at : at + 512]
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ends = np.array(list(accumulate(map(len, some), lambda end, size: end + 1 + size)))
-            word = np.searchsorted(ends, [a for a, _ in encoding.offsets], side="right")
-            cuts = np.searchsorted(word, np.arange(len(some) + 1)) * 4
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            self._ids.update((w, ids[a:b]) for w, a, b in zip(some, cuts.tolist(), cuts[1:].tolist(), strict=False))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Each text's ids, followed by the closing token."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > CACHED_WORDS:
-            self._ids = {"": b""}
-        self._learn(list(set().union(*split) - self._ids.keys()))
-        closing = np.array([CLOSING_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)) + closing, "<u4") for words in split]
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> WordTokenizer:
-    """The worker's tokenizer, kept with its words from task to task."""
-    if definition not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[definition] = WordTokenizer(definition)
-    return _tokenizers[definition]
+SLICE_BYTES = 8 << 20  # text tokenised at once; the more, the fewer words are looked up again
 
 
 def plan_cuts(places: list[int], prices: list[int], window: int, last: bool) -> list[int]:
@@ -216,13 +148,13 @@ def pack_documents(
         return pa.record_batch(arrays, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         packer = Packer(tokenizer.sentence_ends, window, TaskContext.get().partitionId() << 36)
         keys = pa.int64()
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE_BYTES, max_rows=1 << 14):
             keys = batch.column(key).type
-            for name, ids in zip(batch.column(key).to_pylist(), tokenizer.encode(texts_of(batch, text)), strict=True):
-                packer.add(name, ids)
+            for name, ids in zip(batch.column(key).to_pylist(), tokenizer.encode(batch.column(text)), strict=True):
+                packer.add(name, np.append(ids, np.uint32(CLOSING_ID)))
             if packer.held() >= STRETCH:
                 yield pieces(packer, keys, last=False)
         yield pieces(packer, keys, last=True)
