@@ -13,20 +13,26 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 500_000
-_END_MARKS = ".,;:!?%$*&#\"')"
+_MARKS_AFTER_LETTER = r"""([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?%$*&#"')]+)$"""
 # Byte-level vocabularies write a visible byte as its own character, the n-th other one as character 256 + n.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN_BYTES)}
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Split texts at ASCII white space: each word's place in the table of different words, each text's bounds, that table.
+    """Each word's place in the table of different words, the bounds of each text's places, and that table.
 
-    Some words may be empty. A null text is an empty one.
+    White space parts words, and so do marks after a word's last letter. Words are in small ASCII
+    letters, but for those that may name a special token. Some may be empty. A null text is an empty one.
     """
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    words = lists.flatten().dictionary_encode()
-    return words.indices.to_numpy(), lists.offsets.to_numpy(), words.dictionary
+    whole = lists.flatten().dictionary_encode()
+    parted = pc.replace_substring_regex(whole.dictionary, _MARKS_AFTER_LETTER, r"\1 \2")
+    parted = pc.if_else(pc.match_substring(parted, "<|"), parted, pc.ascii_lower(parted))
+    parts = pc.ascii_split_whitespace(parted)
+    words = parts.flatten().dictionary_encode()
+    places, ends = take_lists(words.indices.to_numpy(), parts.offsets.to_numpy(), whole.indices.to_numpy())
+    return places, ends[lists.offsets.to_numpy()], words.dictionary
 
 
 def words_of(table: pa.Array) -> list[str]:
@@ -54,27 +60,13 @@ class WordTokenizer:
         self.sentence_ends = np.array([i for i in (vocabulary.get(f"{c}</w>", vocabulary.get(c)) for c in ".!?") if i is not None])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, each apart from the marks that end it, and in small letters where that changes no id."""
-        parts = []
-        for word in words:
-            core = word.rstrip(_END_MARKS)
-            small = core.lower()
-            # Letters below U+0250 are never joined with a mark after them; Unicode's versions agree on them.
-            if small and small[-1] < "ɐ" and small[-1].isalnum():
-                # Python writes a capital sigma that ends a word in its own way.
-                plain = small.isalpha() and "Σ" not in core and is_normalized("NFC", core)
-                parts.append((word, small if plain else core, word[len(core) :]))
-            else:
-                parts.append((word, word, ""))
-        new = {x for _, core, rest in parts for x in (core, rest)} - self._ids.keys()
+        """Encode new words."""
         # Composed words of small letters need no normalising and no splitting, only their bytes spelled as characters.
-        plain = [x for x in new if x.isalpha() and x == x.lower() and is_normalized("NFC", x)]
+        plain = [x for x in words if x.isalpha() and x == x.lower() and is_normalized("NFC", x)]
         tokenize = self._model.tokenize
         spelled = [x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for x in plain]
         self._ids.update((x, array("I", [token.id for token in tokenize(y)]).tobytes()) for x, y in zip(plain, spelled, strict=True))
-        self._encode_others(list(new.difference(plain)))
-        known = self._ids
-        known.update([(word, known[core] + known[rest]) for word, core, rest in parts if rest or core != word])
+        self._encode_others([x for x in words if x not in self._ids])
 
     def _encode_others(self, words: list[str]) -> None:
         """Encode words joined by spaces, which saves calls, and tell their ids apart by position."""
