@@ -22,6 +22,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +37,21 @@ BLOCK_ROWS = 1 << 14
 DECODED_IDS = 1 << 20  # ids decoded at once
 
 
-def _int_lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+def _packed(places: np.ndarray) -> bytes:
+    """Compress whole numbers, all their first bytes before all their second ones."""
+    return zstandard.ZstdCompressor(level=1).compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _block_rows(block: int, columns: dict[str, pa.Array], key: pa.DataType) -> pa.RecordBatch:
-    """Rows of a block: documents or words, with nulls in the other kind's columns."""
-    kinds = {"key": key, "places": pa.list_(pa.int32()), "part": pa.int32(), "first": pa.int32(), "words": pa.string()}
-    n = len(next(iter(columns.values())))
-    return pa.record_batch({"block": pa.array([block] * n, pa.int64())} | {name: columns.get(name, pa.nulls(n, kind)) for name, kind in kinds.items()})
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def split_blocks(rows: DataFrame, key: str, text: str, parts: int) -> DataFrame:
-    """Documents as `key` and the `places` of their words in the table of their `block`, and those tables.
+    """The table of different words of each `block` of documents, and the block's documents.
 
-    A table comes in several rows, one for each of `parts` shares of all words: the joined `words`
-    of a `part` and the place of the `first`.
+    The documents make one row: their `keys`, the `bounds` of each one's words and the words' `places`
+    in the table, compressed. The table comes in one row for each of `parts` shares of all words: the
+    joined `words` of a `part` and the place of the `first`.
     """
     kind = rows.schema[key].dataType.simpleString()
 
@@ -68,13 +68,13 @@ def split_blocks(rows: DataFrame, key: str, text: str, parts: int) -> DataFrame:
             ends = [*firsts[1:].tolist(), len(words)]
             order = order.tolist()
             joined = [" ".join([words[i] for i in order[a:b]]) for a, b in zip(firsts.tolist(), ends, strict=True)]
-            columns = {"key": batch.column("key"), "places": _int_lists(bounds, place[places])}
-            yield _block_rows(block, columns, batch.schema.field("key").type)
-            columns = {"part": pa.array(used, pa.int32()), "first": pa.array(firsts, pa.int32()), "words": pa.array(joined)}
-            yield _block_rows(block, columns, batch.schema.field("key").type)
+            keys = pa.ListArray.from_arrays([0, len(batch)], batch.column("key"))
+            documents = pa.table({"block": [block], "keys": keys, "bounds": [bounds.astype(np.int32)], "places": [_packed(place[places])]})
+            table = pa.table({"block": [block] * len(joined), "part": used, "first": firsts, "words": joined})
+            yield from pa.concat_tables([documents, table], promote_options="default").to_batches()
 
     named = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return named.mapInArrow(run, f"block long, key {kind}, places array<int>, part int, first int, words string")
+    return named.mapInArrow(run, f"block long, keys array<{kind}>, bounds array<int>, places binary, part long, first long, words string")
 
 
 def encode_words(tables: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -90,7 +90,7 @@ def encode_words(tables: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.record_batch([batch.column("block"), batch.column("first"), ids, bounds], ["block", "first", "ids", "bounds"])
 
     met = tables.repartition("part").sortWithinPartitions("part")
-    return met.mapInArrow(run, "block long, first int, ids array<int>, bounds array<int>")
+    return met.mapInArrow(run, "block long, first long, ids array<int>, bounds array<int>")
 
 
 def encode_documents(rows: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -98,16 +98,15 @@ def encode_documents(rows: DataFrame, tokenizer_file: str, key: str = "doc_id",
     spark = rows.sparkSession
     blocks = stored(split_blocks(rows, key, text, int(spark.conf.get("spark.sql.shuffle.partitions"))), "blocks")
     words = encode_words(blocks.where("words is not null").select("block", "part", "first", "words"), tokenizer_file)
-    documents = blocks.where("places is not null").select("block", "key", "places")
+    documents = blocks.where("places is not null").select("block", "keys", "bounds", "places")
 
     def join(documents: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("first").combine_chunks()
-        places = documents["places"].combine_chunks()
-        ids, bounds = (words[name].combine_chunks() for name in ("ids", "bounds"))
-        sizes = np.concatenate([np.diff(part.values.to_numpy()) for part in bounds])
-        ids, ends = take_lists(ids.flatten().to_numpy(), np.concatenate(([0], np.cumsum(sizes))), places.flatten().to_numpy())
-        cuts = np.concatenate(([0], np.cumsum(pc.list_value_length(places).to_numpy())))
-        return pa.table([documents["key"], _int_lists(ends[cuts], ids)], [key, "ids"])
+        words = words.sort_by("first")
+        sizes = np.concatenate([np.diff(part.values.to_numpy()) for part in words["bounds"]])
+        ids = words["ids"].combine_chunks().flatten().to_numpy()
+        ids, ends = take_lists(ids, np.concatenate(([0], np.cumsum(sizes))), _unpacked(documents["places"][0].as_py()))
+        bounds = pa.array(ends[documents["bounds"][0].values.to_numpy()], pa.int32())
+        return pa.table([documents["keys"][0].values, pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))], [key, "ids"])
 
     grouped = documents.groupBy("block").cogroup(words.groupBy("block"))
     return grouped.applyInArrow(join, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids array<int>")
