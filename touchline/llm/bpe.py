@@ -29,12 +29,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm.batches import text_slices
-from touchline.llm.sampling import stored
-from touchline.llm.tokens import split_words, take_lists, word_tokenizer, words_of
+from touchline.llm.tokens import split_words, word_tokenizer, words_of
 
-BLOCK_BYTES = 32 << 20  # text of a block; the more, the fewer tables hold the same word
+BLOCK_BYTES = 16 << 20  # text of a block; the more, the fewer tables hold the same word
 BLOCK_ROWS = 1 << 14
-DECODED_IDS = 1 << 20  # ids decoded at once
+DECODED_IDS = 1 << 18  # ids decoded at once
 
 
 def _packed(places: np.ndarray) -> bytes:
@@ -46,39 +45,59 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def split_blocks(rows: DataFrame, key: str, text: str, parts: int) -> DataFrame:
-    """The table of different words of each `block` of documents, and the block's documents.
+def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[tuple]:
+    """Blocks of a task's documents: number, rows, bounds and places of their words, different words, first word of each part.
 
-    The documents make one row: their `keys`, the `bounds` of each one's words and the words' `places`
-    in the table, compressed. The table comes in one row for each of `parts` shares of all words: the
-    joined `words` of a `part` and the place of the `first`.
+    The words are in order of their part. As a word's part depends on the word alone, the same
+    documents give the same block each time.
     """
+    first = TaskContext.get().partitionId() << 32
+    for block, batch in enumerate(text_slices(batches, "text", BLOCK_BYTES, BLOCK_ROWS), first):
+        places, bounds, table = split_words(batch.column("text"))
+        words = words_of(table)
+        part = np.array([crc32(word.encode()) % parts for word in words])
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(words), np.int32)
+        place[order] = np.arange(len(words))
+        yield block, batch, bounds, place[places], [words[i] for i in order.tolist()], np.unique(part[order], return_index=True)
+
+
+def _check_sum(words: list[str]) -> int:
+    return crc32(" ".join(words).encode())
+
+
+def document_blocks(rows: DataFrame, key: str, text: str, parts: int) -> DataFrame:
+    """One row for each block of documents: their `keys`, the `bounds` of their words and the words' compressed `places`."""
     kind = rows.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_block = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(text_slices(batches, "text", BLOCK_BYTES, BLOCK_ROWS), first_block):
-            places, bounds, table = split_words(batch.column("text"))
-            words = words_of(table)
-            part = np.array([crc32(word.encode()) % parts for word in words])
-            order = np.argsort(part, kind="stable")
-            place = np.empty(len(words), np.int32)
-            place[order] = np.arange(len(words))
-            used, firsts = np.unique(part[order], return_index=True)
-            ends = [*firsts[1:].tolist(), len(words)]
-            order = order.tolist()
-            joined = [" ".join([words[i] for i in order[a:b]]) for a, b in zip(firsts.tolist(), ends, strict=True)]
+        for block, batch, bounds, places, words, _ in _blocks(batches, parts):
             keys = pa.ListArray.from_arrays([0, len(batch)], batch.column("key"))
-            documents = pa.table({"block": [block], "keys": keys, "bounds": [bounds.astype(np.int32)], "places": [_packed(place[places])]})
-            table = pa.table({"block": [block] * len(joined), "part": used, "first": firsts, "words": joined})
-            yield from pa.concat_tables([documents, table], promote_options="default").to_batches()
+            columns = {"block": [block], "check_sum": [_check_sum(words)], "keys": keys, "bounds": [bounds.astype(np.int32)]}
+            yield from pa.table(columns | {"places": [_packed(places)]}).to_batches()
 
     named = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return named.mapInArrow(run, f"block long, keys array<{kind}>, bounds array<int>, places binary, part long, first long, words string")
+    return named.mapInArrow(run, f"block long, check_sum long, keys array<{kind}>, bounds array<int>, places binary")
+
+
+def word_tables(rows: DataFrame, text: str, parts: int) -> DataFrame:
+    """The table of different words of each block, in one row for each of `parts` shares of all words.
+
+    A row has the joined `words` of one `part` and the place of the `first` in the block's table.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, _, _, words, (used, firsts) in _blocks(batches, parts):
+            ends = [*firsts[1:].tolist(), len(words)]
+            joined = [" ".join(words[a:b]) for a, b in zip(firsts.tolist(), ends, strict=True)]
+            n = len(joined)
+            yield pa.record_batch({"block": [block] * n, "check_sum": [_check_sum(words)] * n, "part": used, "first": firsts, "words": joined})
+
+    return rows.select(F.col(text).alias("text")).mapInArrow(run, "block long, check_sum long, part long, first long, words string")
 
 
 def encode_words(tables: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The `ids` of the words in each row of the blocks' tables, and the `bounds` of every word's ids."""
+    """The `ids` of the words in each row of the blocks' tables, and the number of each word's ids as `sizes`."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = tables.sparkSession.sparkContext.broadcast(file.read())
 
@@ -86,27 +105,35 @@ def encode_words(tables: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = word_tokenizer(definition.value)
         for batch in batches:
             encoded = [tokenizer.encode_words(words.split(" ")) for words in batch.column("words").to_pylist()]
-            ids, bounds = (pa.array([x[i].astype(np.int32) for x in encoded], pa.list_(pa.int32())) for i in (0, 1))
-            yield pa.record_batch([batch.column("block"), batch.column("first"), ids, bounds], ["block", "first", "ids", "bounds"])
+            columns = {name: batch.column(name) for name in ("block", "check_sum", "first")}
+            columns["ids"] = pa.array([ids.astype(np.int32) for ids, _ in encoded], pa.list_(pa.int32()))
+            columns["sizes"] = pa.array([np.diff(bounds).astype(np.int32) for _, bounds in encoded], pa.list_(pa.int32()))
+            yield pa.record_batch(columns)
 
     met = tables.repartition("part").sortWithinPartitions("part")
-    return met.mapInArrow(run, "block long, first long, ids array<int>, bounds array<int>")
+    return met.mapInArrow(run, "block long, check_sum long, first long, ids array<int>, sizes array<int>")
 
 
 def encode_documents(rows: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each row's `key` and its token `ids`."""
-    spark = rows.sparkSession
-    blocks = stored(split_blocks(rows, key, text, int(spark.conf.get("spark.sql.shuffle.partitions"))), "blocks")
-    words = encode_words(blocks.where("words is not null").select("block", "part", "first", "words"), tokenizer_file)
-    documents = blocks.where("places is not null").select("block", "keys", "bounds", "places")
+    """Each row's `key` and its token `ids`.
+
+    Reads `rows` twice, which must find them in the same order each time, as in files or a
+    checkpoint; otherwise the job fails.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    documents = document_blocks(rows, key, text, parts)
+    words = encode_words(word_tables(rows, text, parts), tokenizer_file)
 
     def join(documents: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("first")
-        sizes = np.concatenate([np.diff(part.values.to_numpy()) for part in words["bounds"]])
-        ids = words["ids"].combine_chunks().flatten().to_numpy()
-        ids, ends = take_lists(ids, np.concatenate(([0], np.cumsum(sizes))), _unpacked(documents["places"][0].as_py()))
-        bounds = pa.array(ends[documents["bounds"][0].values.to_numpy()], pa.int32())
-        return pa.table([documents["keys"][0].values, pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))], [key, "ids"])
+        if documents["check_sum"].to_pylist() != words["check_sum"].unique().to_pylist():
+            raise ValueError("the documents came in another order when read again: write them to a table first")
+        sizes = pc.list_flatten(words["sizes"]).to_numpy()
+        bounds = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+        table = pa.ListArray.from_arrays(bounds, pc.list_flatten(words["ids"]).combine_chunks())
+        found = table.take(pa.array(_unpacked(documents["places"][0].as_py())))
+        bounds = found.offsets.take(documents["bounds"][0].values)
+        return pa.table([documents["keys"][0].values, pa.ListArray.from_arrays(bounds, found.values)], [key, "ids"])
 
     grouped = documents.groupBy("block").cogroup(words.groupBy("block"))
     return grouped.applyInArrow(join, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids array<int>")
