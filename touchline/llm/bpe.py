@@ -15,6 +15,7 @@ Repeated rows are encoded again, and keys may be null.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from zlib import crc32
@@ -29,11 +30,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm.batches import text_slices
-from touchline.llm.tokens import split_words, word_tokenizer, words_of
+from touchline.llm.tokens import WordTokenizer, split_words, words_of
 
 BLOCK_BYTES = 16 << 20  # text of a block; the more, the fewer tables hold the same word
 BLOCK_ROWS = 1 << 14
-DECODED_IDS = 1 << 18  # ids decoded at once
 
 
 def _packed(places: np.ndarray) -> bytes:
@@ -102,7 +102,7 @@ def encode_words(tables: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = tables.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition.value)
+        tokenizer = WordTokenizer(definition.value)  # its words go with the task
         for batch in batches:
             encoded = [tokenizer.encode_words(words.split(" ")) for words in batch.column("words").to_pylist()]
             columns = {name: batch.column(name) for name in ("block", "check_sum", "first")}
@@ -145,28 +145,10 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str
     if tokenizer.decoder is not None:
         raise ValueError("this vocabulary joins its pieces in a way of its own")
     vocabulary = {number: piece for piece, number in tokenizer.get_vocab().items()}
-    pieces = rows.sparkSession.sparkContext.broadcast([vocabulary.get(i) for i in range(max(vocabulary) + 2)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(pieces.value, pa.string())  # its last place holds no piece
-        for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy()
-            share = (np.cumsum(sizes) - sizes) // DECODED_IDS
-            starts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(sizes)]
-            for a, b in zip(starts, starts[1:], strict=False):
-                part = batch.slice(a, b - a)
-                numbers = pc.fill_null(part.column(ids).flatten(), -1).to_numpy()
-                known = np.where((numbers >= 0) & (numbers < len(table)), numbers, len(table) - 1)
-                found = table.take(pa.array(known))
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes[a:b]))), pa.int32()), found)
-                if found.null_count:
-                    texts = pa.array([" ".join(filter(None, pieces)) for pieces in lists.to_pylist()])
-                else:
-                    texts = pc.binary_join(lists, " ")
-                yield pa.record_batch([*part.columns, texts], [*part.schema.names, text])
-
-    kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
-    return rows.mapInArrow(run, f"{kinds}, `{text}` string")
+    # A constant, so Spark reads the table of pieces once; a piece stands at the place of its id.
+    pieces = F.from_json(F.lit(json.dumps([vocabulary.get(i) for i in range(max(vocabulary) + 1)])), "array<string>")
+    found = F.transform(ids, lambda i: F.get(pieces, i))
+    return rows.withColumn(text, F.coalesce(F.array_join(found, " "), F.lit("")))
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
