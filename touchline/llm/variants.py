@@ -107,7 +107,10 @@ def near_words(words: DataFrame, min_letters: int = MIN_LETTERS, indexed_words:
         kinds = [pa.string(), pa.int64(), pa.string(), pa.int64()]
         return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["word", "n_near", "near", "near_n"])
 
-    met = indexed.unionByName(asked).groupBy("end", "letters", "index_part", "word_part")
+    # Little data but long work: a fixed number of partitions keeps Spark from merging them by size.
+    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = ["end", "letters", "index_part", "word_part"]
+    met = indexed.unionByName(asked).repartition(partitions, *share).groupBy(*share)
     found = met.applyInArrow(look_up, "word string, n_near long, near string, near_n long")
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best")
     total = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)
