@@ -49,11 +49,11 @@ def test_runs_equal_brute_force(seed):
 def test_odd_texts_keep_what_does_not_repeat(spark):
     texts = [None, "", " \n\t ", "a b c d e", "no " * 5, "no " * 6, "\x0bwell  a b\ta b a b\na b end ", "x" * 5000, "one two three four " * 3000]
     rows = [(i, text, 7) for i, text in enumerate(texts)]
-    documents = spark.createDataFrame([*rows, rows[-1], (None, "a " * 9, 7)], "runs long, text string, collapsed int")
-    found = repeats.periodic_runs(documents, key="runs").toDF("id", "runs", "collapsed").collect()
+    documents = spark.createDataFrame([*rows, rows[-1], (None, "a " * 9, 7)], "doc_id long, text string, runs int")
+    found = repeats.periodic_runs(documents).collect()
     expected = ["", "", "", "a b c d e", "no no no no no", "no", "well a b end", "x" * 5000, "one two three four"]
     assert [r.collapsed for r in found] == [*expected, expected[-1], "a"]
     assert [[tuple(run) for run in r.runs] for r in found[5:9]] == [[(0, 6, 1)], [(1, 8, 2)], [], [(0, 12000, 4)]]
-    digests = repeats.run_digests(documents.withColumnRenamed("runs", "doc_id")).collect()
+    digests = repeats.run_digests(documents).collect()
     assert tuple(digests[6])[1:6] == (1, 1, 8, 2, 4000) and tuple(digests[0])[1:6] == (0, None, None, None, None)
-    assert repeats.run_digests(documents.where("false"), key="runs").count() == 0
+    assert repeats.run_digests(documents.where("false")).count() == 0

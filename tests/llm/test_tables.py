@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import io
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import xxhash
 
-from touchline.llm import html, lines, nearest, simhash, warc
+from touchline.llm import crf, html, lines, nearest, simhash, warc
 from touchline.llm.components import connected_components
 
 
@@ -84,6 +84,34 @@ def test_short_pages_lose_boilerplate_and_near_copies_keep_their_lines(spark):
     assert sorted(found) == sorted([*(story.split("\n")[1] for story in stories), "Soon.", "", *copies])
 
 
+def test_blank_lines_code_and_common_headings_stay(spark):
+    menu, pick = "Home, results, tables, teams and the whole archive", random.Random(9)
+
+    def body(i):
+        story = " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(30))
+        return f"{story}\r\n\r\n\t\n{{\n}}\n" + ("Introduction\n" if i % 25 == 0 else "") + f"number {i}"
+
+    bodies = [body(i) for i in range(300)]
+    pages = spark.createDataFrame([("a", f" {menu}\t\r\n{text}" if i % 9 == 0 else text) for i, text in enumerate(bodies)], "source string, text string")
+    assert sorted(row.text for row in lines.drop_boilerplate_lines(pages).collect()) == sorted(bodies)
+
+
+def test_boilerplate_is_every_line_on_enough_pages(spark):
+    pick = random.Random(10)
+    frame = [f"the {name} line of this site's many frames" for name in "abcdefgh"]
+    pages = []
+    for i in range(120):
+        own = [" ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(40)) for _ in range(2)]
+        pages.append((f"s{i % 2}", "\n".join([own[0], *(line for n, line in enumerate(frame) if pick.random() < n / 20), own[1]])))
+    found = lines.drop_boilerplate_lines(spark.createDataFrame(pages, "source string, text string"), ratio=0.15)
+    expected = []
+    for site, text in pages:
+        near = [other.split("\n") for s, other in pages if s == site]
+        kept = [line for line in text.split("\n") if sum(line in other for other in near) <= max(0.15 * len(near), 4)]
+        expected.append((site, "\n".join(kept)))
+    assert sorted(map(tuple, found.collect())) == sorted(expected) != sorted(pages)
+
+
 def test_small_sites_lose_lines_that_most_of_their_pages_share(spark):
     menu = "Home and results"
     rows = [("four", f"{menu}\nstory {n} of this site") for n in ("one", "two", "three", "four")] + [("single", f"{menu}\nall there is")]
@@ -140,6 +168,37 @@ def test_articles_within_forms_and_framed_bodies_are_kept():
     assert model.extract([replies]) == ["Cup final\n\nThe home side won again."]
 
 
+def test_articles_are_kept_whatever_their_names_say():
+    page = (
+        '<body><nav><a href="/">Home</a></nav><article><h1>Title {0}</h1><p>First words of {0}.<p>Second part, long enough to read.</article>'
+        '<div class="ad">Buy it now.</div><footer>&copy; site</footer>'
+    )
+    model = html.fit_pages([page.format(i) for i in range(40)])
+    story = "<h1>Cup final</h1><p>The home side won again.</p>"
+    for tag, names in [("article", "category-search"), ("article", "tag-ads"), ("article", "category-social comment-status-open"), ("div", "tag-ads")]:
+        text = f'<a class="skip" href="#c">Skip</a><nav><a href="/">Home</a></nav><{tag} class="post hentry {names}">{story}</{tag}><div class="sidebar"><p>Tables.</p></div>'
+        assert "Cup final\n\nThe home side won again." in model.extract([text])[0]
+        assert "Tables" not in model.extract([text])[0]
+    reply = f'<article>{story}</article><section><article class="comment"><p>I disagree, as ever.</p></article></section>'
+    assert model.extract([reply]) == ["Cup final\n\nThe home side won again."]
+
+
+def test_tags_and_marginals_equal_enumeration():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        sizes = rng.integers(1, 7, 3)
+        chain = crf.Chain(float(rng.normal()), rng.normal(size=(2, 2)))
+        emissions, first = rng.normal(size=sizes.sum()), np.zeros(sizes.sum(), bool)
+        first[np.cumsum(sizes) - sizes] = True
+        states, shares = chain.decode(emissions, first), chain.marginals(emissions, first)
+        for start, n in zip(np.cumsum(sizes) - sizes, sizes, strict=True):
+            every = np.array(list(product((0, 1), repeat=int(n))))
+            score = every @ emissions[start : start + n] + every[:, 0] * chain.start + chain.transitions[every[:, :-1], every[:, 1:]].sum(axis=1)
+            assert (states[start : start + n] == every[score.argmax()]).all()
+            weight = np.exp(score) / np.exp(score).sum()
+            assert np.allclose(shares[start : start + n], weight @ every)
+
+
 def test_text_after_a_self_closing_icon_is_kept():
     page = '<p>Before</p><svg class="icon"/><p>Between</p><svg width="9"><path d="M0"/><text>icon</text></svg><p>After</p>'
     assert [block.text for block in html.read_blocks(page)] == ["Before", "Between", "After"]

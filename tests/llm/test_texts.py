@@ -71,6 +71,8 @@ def test_language_of_clear_texts_and_odd_ones(spark):
     assert names[:4] == ["en", "de", "und", "und"] and rejected[2:].all() and not rejected[:2].any()
     assert (score >= 0).all() and (score <= 1).all()
     assert language.predict_languages(documents(spark, ODD_TEXTS), model).count() == len(ODD_TEXTS) + 2
+    # Digits, an emoji with its variation selector, and accents without a letter.
+    assert model.predict(["☀️ 123", "123 !", "\u0301 \u0308", ""])[0] == ["und"] * 4
     nothing = language.fit_languages(rows.where("false"))
     assert nothing.predict(["the dog"])[0] == ["und"]
 

@@ -79,6 +79,17 @@ def letters_and_lower(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_letter, small
 
 
+@functools.cache
+def _marks() -> np.ndarray:
+    """For the code points below 2^16: whether it is a mark, such as an accent, and no letter by itself."""
+    return np.array([unicodedata.category(chr(i))[0] == "M" for i in range(1 << 16)])
+
+
+def is_mark(flat: np.ndarray) -> np.ndarray:
+    """Which code points are marks; those from 2^16 on are none that `letters_and_lower` takes for letters."""
+    return _marks()[np.minimum(flat, 0xFFFF)]
+
+
 @functools.lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers 0 to n - 1 of the hash base and of its inverse, modulo 2^64."""

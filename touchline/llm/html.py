@@ -38,8 +38,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-# Names such as `has-sidebar` tell what stands elsewhere on the page.
-_WORDS = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+|([a-z]+)")
+# Names such as `has-sidebar` tell what stands elsewhere on the page, those such as `category-search` what it is about.
+_WORDS = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+|(?<![\w-])(?:category|tag|format|type|status)[-_][\w-]+|([a-z]+)")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -71,10 +71,14 @@ def _place(tag: str, attributes: str, outer: str) -> str:
 
     An article may stand within surroundings, unless these hold texts of their own (`apart`).
     The page's body, and a form outside the article, may hold the whole page and tell nothing.
+    An element that is an article by its tag is one whatever its names say, unless one names a comment or the like.
     """
     if outer == "apart" or tag in ("html", "body"):
         return outer
     names = {tag}
+    if tag in ("article", "main"):
+        whole = {name for value in _NAMES.findall(attributes) for name in value.lower().strip("\"'").split()}
+        return "apart" if whole & _APART else "main"
     if "=" in attributes:
         names.update(word for value in _NAMES.findall(attributes) for word in _WORDS.findall(value.lower()))
     if tag == "form" and outer != "main":

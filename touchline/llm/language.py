@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import code_points, letters_and_lower, map_texts, texts_of
+from touchline.llm.batches import code_points, is_mark, letters_and_lower, map_texts, texts_of
 from touchline.llm.sampling import held_out, labelled_sample
 
 UNDETERMINED = "und"
@@ -48,7 +48,7 @@ def count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         within = text[n:] == text[:-n]
         slots = text[n:] * DIMENSIONS + ((code ^ (code >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(19))
         counts += np.bincount(slots[within], minlength=counts.size)
-    letters = np.bincount(text, symbols != 0, len(texts))
+    letters = np.bincount(text, (symbols != 0) & ~is_mark(symbols), len(texts))
     return counts.reshape(len(texts), DIMENSIONS), letters
 
 
