@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the current-matches queries, used in tests."""
 
-from touchline.plans.bronze_sql import int_sql
+from touchline.plans.bronze_sql import BRONZE_CTE, int_sql
 
 LATEST_MATCH_VERSIONS_SQL = f"""
 WITH v AS (
@@ -44,3 +44,38 @@ ends AS (
 SELECT k.match_id, k.n_kickoffs, e.first_kickoff, e.last_kickoff
 FROM (SELECT match_id, count(DISTINCT kickoff) AS n_kickoffs FROM ok GROUP BY match_id HAVING count(DISTINCT kickoff) >= 2) k
 JOIN ends e USING (match_id)"""
+
+
+def _int(path: str, data_type: str = "BIGINT") -> str:
+    return int_sql(f"json_extract_string(payload, '{path}')", data_type)
+
+
+APPLY_MATCH_CORRECTIONS_SQL = BRONZE_CTE.rstrip() + f""",
+stored AS (SELECT match_id, file_name, fetched_at FROM firsts WHERE rn = 1),
+candidates AS (
+  SELECT r.match_id, r.file_name, r.fetched_at, r.payload, r.file_name = s.file_name AND r.fetched_at = s.fetched_at AS first,
+         TRY_CAST(json_extract_string(payload, '$.lastUpdated') AS TIMESTAMPTZ) AS last_updated,
+         TRY_CAST(json_extract_string(payload, '$.utcDate') AS TIMESTAMPTZ) AS kickoff,
+         json_extract_string(payload, '$.status') AS status
+  FROM recs r JOIN stored s USING (match_id)
+),
+ranked AS (
+  SELECT *, first OR coalesce(epoch_us(last_updated) - epoch_us(kickoff) <= 2592000000000, false) AS in_time,
+         row_number() OVER (PARTITION BY match_id
+           ORDER BY last_updated DESC NULLS LAST, fetched_at DESC, file_name DESC, payload ASC) AS rank
+  FROM candidates
+),
+best AS (SELECT match_id, min(rank) AS best, arg_min(status, rank) AS status FROM ranked WHERE in_time GROUP BY match_id),
+final AS (
+  SELECT r.* FROM ranked r JOIN best b USING (match_id)
+  WHERE r.rank = CASE WHEN b.status IN ('FINISHED', 'AWARDED') THEN b.best ELSE 1 END
+)
+SELECT match_id, CAST(kickoff AT TIME ZONE 'UTC' AS TIMESTAMP) AS kickoff,
+       {_int('$.matchday', 'INTEGER')} AS matchday,
+       {_int('$.competition.id')} AS competition_id, {_int('$.season.id')} AS season_id,
+       {_int('$.homeTeam.id')} AS home_team_id, {_int('$.awayTeam.id')} AS away_team_id, status,
+       json_extract_string(payload, '$.score.winner') AS winner,
+       json_extract_string(payload, '$.score.duration') AS duration,
+       {_int('$.score.fullTime.home', 'INTEGER')} AS home_goals, {_int('$.score.fullTime.away', 'INTEGER')} AS away_goals,
+       {_int('$.score.halfTime.home', 'INTEGER')} AS ht_home_goals, {_int('$.score.halfTime.away', 'INTEGER')} AS ht_away_goals
+FROM final"""

@@ -74,6 +74,23 @@ def payload_id(payload: Column) -> Column:
     return int_from_text(F.from_json(payload, "id string").getField("id"))
 
 
+def lifted_columns(parsed: str) -> list[Column]:
+    """The columns that a stored row has beside its payload, from a struct parsed with `INSERT_SCHEMA`."""
+    return [
+        F.col(f"{parsed}.utcDate").alias("utc_date"),
+        int_from_text(F.col(f"{parsed}.matchday"), "int").alias("matchday"),
+        int_from_text(F.col(f"{parsed}.homeTeam.id")).alias("home_team_id"),
+        int_from_text(F.col(f"{parsed}.awayTeam.id")).alias("away_team_id"),
+        F.col(f"{parsed}.lastUpdated").alias("last_updated"),
+        F.col(f"{parsed}.status").alias("status"),
+    ]
+
+
+def modelled_fields(parsed: str) -> Column:
+    """The payload's modelled fields, as stored rows keep them, from the same struct."""
+    return F.struct(*[F.col(parsed).getField(f.name).alias(f.name) for f in PAYLOAD_FIELDS_SCHEMA.fields]).alias("fields")
+
+
 def _landing_order() -> Column:
     """Landings load by fetched_at, then file_name."""
     return F.struct("fetched_at", "file_name")
@@ -253,17 +270,12 @@ def plan_load(
     keys = F.from_json(F.col("first.payload"), INSERT_SCHEMA)
     inserts = first.select("match_id", "first", keys.alias("k")).select(
         F.col("match_id"),
-        F.col("k.utcDate").alias("utc_date"),
-        int_from_text(F.col("k.matchday"), "int").alias("matchday"),
-        int_from_text(F.col("k.homeTeam.id")).alias("home_team_id"),
-        int_from_text(F.col("k.awayTeam.id")).alias("away_team_id"),
-        F.col("k.lastUpdated").alias("last_updated"),
-        F.col("k.status").alias("status"),
+        *lifted_columns("k"),
         file_league(F.col("first.file_name")).alias("file_league"),
         file_season(F.col("first.file_name")).alias("file_season"),
         literal_time(load_time).alias("loaded_at"),
         F.col("first.payload").alias("payload"),
-        F.struct(*[F.col("k").getField(f.name).alias(f.name) for f in PAYLOAD_FIELDS_SCHEMA.fields]).alias("fields"),
+        modelled_fields("k"),
         F.col("first.file_name").alias("landing_file"),
         F.col("first.fetched_at").alias("landing_fetched_at"),
         F.lit(batch_id).alias("load_batch"),

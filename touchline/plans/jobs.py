@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.sizing import broadcast_if_small
-from touchline.plans import checks, coverage, current, marts, profiling, reports
+from touchline.plans import checks, corrections, coverage, current, marts, profiling, ratings, reports
 from touchline.plans.ingest import LANDING, load_landings, payload_id, plan_load
 from touchline.plans.model import Model
 from touchline.plans.store import BRONZE_COLUMNS, Warehouse, new_batch_id, now_utc
@@ -412,6 +412,10 @@ def goals_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.goals_by_matchday(built(spark, source_dir).fact_match)
 
 
+def team_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.team_ratings(built(spark, source_dir).fact_match)
+
+
 def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.team_form(built(spark, source_dir).team_sides)
 
@@ -425,6 +429,11 @@ def latest_match_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.merge_landings(warehouse, read_match_records(spark, source_dir))
 
 
+def apply_match_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring stored matches up to date with later landings, within 30 days of their kickoff; return the corrected match fact."""
+    return corrections.apply_corrections(loaded_warehouse(spark, source_dir), read_match_records(spark, source_dir))
+
+
 def corrected_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.corrected_matches(read_match_records(spark, source_dir))
 

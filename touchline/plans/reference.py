@@ -72,6 +72,7 @@ REFERENCE_SQL: dict[str, str] = {
     "plan_downloads": coverage_sql.PLAN_DOWNLOADS_SQL,
     "missing_partitions": coverage_sql.MISSING_PARTITIONS_SQL,
     "latest_match_versions": current_sql.LATEST_MATCH_VERSIONS_SQL,
+    "apply_match_corrections": current_sql.APPLY_MATCH_CORRECTIONS_SQL,
     "late_corrections": current_sql.LATE_CORRECTIONS_SQL,
     "rescheduled_matches": current_sql.RESCHEDULED_MATCHES_SQL,
 }

@@ -77,7 +77,7 @@ LOAD_LOG_SCHEMA = StructType(
 
 
 # Bumped whenever the stored layout changes, so old tables are never misread.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -99,6 +99,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def written_step(rows: DataFrame, name: str) -> DataFrame:
+    """Write one step of a longer job to a new folder below the shared folder and read it back.
+
+    Unlike a checkpoint, it gives Spark the step's real size, which matters in loops of joins.
+    """
+    path = f"{shared_root(rows.sparkSession)}/touchline/steps/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def dataset_key(source_dir: str) -> str:
     """A readable, collision-free folder name for the tables built from one source folder."""
     clean = source_dir.rstrip("/")
@@ -179,13 +189,13 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.location(table))
 
-    def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
+    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         if self.exists(table):
             return self.read(table, schema)
         return self.spark.createDataFrame([], schema)
@@ -220,36 +230,3 @@ def literal_time(value: datetime):
     if value.tzinfo is None:
         value = value.replace(tzinfo=timezone.utc)
     return F.lit(value).cast("timestamp")
-
-
-SNAPSHOT_LOG_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("fetched_at", TimestampType()),
-        StructField("snapshot", StringType()),
-        StructField("logged_at", TimestampType()),
-    ]
-)
-
-
-def snapshot_log_name(table: str) -> str:
-    return f"{table}_log"
-
-
-def current_snapshot(warehouse: Warehouse, table: str) -> str | None:
-    """Id of the latest committed snapshot of a merged table, or None before the first merge."""
-    log = warehouse.read_or_empty(snapshot_log_name(table), SNAPSHOT_LOG_SCHEMA)
-    return log.agg(F.max("snapshot")).first()[0]
-
-
-def read_snapshot(warehouse: Warehouse, table: str, schema: StructType) -> DataFrame:
-    """The latest committed snapshot of a merged table; empty before the first merge.
-
-    A merged table is rewritten as a whole new snapshot folder, and the snapshot
-    becomes visible only once its log rows are written, so a merge that stops half
-    way leaves the previous snapshot in place.
-    """
-    snapshot = current_snapshot(warehouse, table)
-    if snapshot is None:
-        return warehouse.spark.createDataFrame([], schema)
-    return warehouse.read(f"{table}/snapshot={snapshot}", schema)
