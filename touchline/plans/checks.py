@@ -19,7 +19,6 @@ from touchline.operators.quality import (
     check_not_null,
     check_relationship,
     check_unique,
-    count_nulls,
 )
 
 # Accepted results and statuses of a staged match.
@@ -79,26 +78,60 @@ def negative_scores(model) -> DataFrame:
     return check_non_negative(model.fact_match, "match_id", SCORE_COLUMNS)
 
 
-def quality_report(model) -> DataFrame:
-    """Seventeen rows: check_name, table_name, column_name, failures, passed."""
-
-    def row(check: str, table: str, column: str, failures: DataFrame) -> DataFrame:
-        return failures.select(
+def _report_rows(aggregated: DataFrame, rows: list[tuple[str, str, str]]) -> DataFrame:
+    """One report row for each column of a one-row aggregate: `rows` names its check, table and column, in that order."""
+    named = [
+        F.struct(
             F.lit(check).alias("check_name"),
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.col("failures").cast("bigint").alias("failures"),
+            F.coalesce(F.col(found), F.lit(0)).cast("bigint").alias("failures"),
         )
+        for found, (check, table, column) in zip(aggregated.columns, rows, strict=True)
+    ]
+    return aggregated.select(F.inline(F.array(*named)))
+
+
+def key_report(rows: DataFrame, table: str, column: str) -> DataFrame:
+    """Number of repeated key values, and of rows without a key, from one pass."""
+    found = rows.groupBy(column).agg(F.count("*").alias("n")).agg(
+        F.count_if(F.col(column).isNotNull() & (F.col("n") > 1)).alias("repeated"), F.sum(F.when(F.col(column).isNull(), F.col("n"))).alias("missing")
+    )
+    return _report_rows(found, [("unique", table, column), ("not_null", table, column)])
+
+
+def value_report(matches: DataFrame) -> DataFrame:
+    """Different results and statuses outside their lists, and matches with a negative score, from one pass."""
+    negative = F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in SCORE_COLUMNS])
+    groups = matches.groupBy("winner", "status").agg(F.count_if(negative).alias("negative"))
+    found = groups.agg(
+        F.size(F.collect_set(F.when(~F.col("winner").isin(*ACCEPTED_WINNERS), F.col("winner")))).alias("winner"),
+        F.size(F.collect_set(F.when(~F.col("status").isin(*ACCEPTED_STATUSES), F.col("status")))).alias("status"),
+        F.sum("negative").alias("negative"),
+    )
+    accepted = [("accepted_values", "stage_matches", column) for column in ("winner", "status")]
+    return _report_rows(found, [*accepted, ("non_negative", "fact_match", "goals")])
+
+
+def relationship_report(model) -> DataFrame:
+    """Match-fact rows whose foreign keys have no parent, from one pass over the fact and one over each dimension."""
+    links = relationships(model)
+    keys = [F.struct(F.lit(fk).alias("fk"), F.col(fk).alias("key")) for fk, _, _ in links]
+    used = model.fact_match.select(F.inline(F.array(*keys))).where("key is not null").groupBy("fk", "key").agg(F.count("*").alias("n"))
+    parents = {}
+    for fk, parent, pk in links:
+        parents.setdefault(pk, (parent, []))[1].append(F.lit(fk))
+    known = _union([parent.select(F.explode(F.array(*fks)).alias("fk"), F.col(pk).alias("key")) for pk, (parent, fks) in parents.items()])
+    orphans = used.join(known, ["fk", "key"], "left_anti")
+    found = orphans.agg(*[F.sum(F.when(F.col("fk") == fk, F.col("n"))).alias(fk) for fk, _, _ in links])
+    return _report_rows(found, [("relationship", "fact_match", fk) for fk, _, _ in links])
+
+
+def quality_report(model) -> DataFrame:
+    """Seventeen rows: check_name, table_name, column_name, failures, passed.
 
-    parts = []
-    for table, column, df in key_columns(model):
-        parts.append(row("unique", table, column, check_unique(df, table, column).agg(F.count(F.lit(1)).alias("failures"))))
-        parts.append(row("not_null", table, column, count_nulls(df, table, column).select(F.col("n_null").alias("failures"))))
-    for fk, parent, pk in relationships(model):
-        orphans = check_relationship(model.fact_match, fk, parent, pk)
-        parts.append(row("relationship", "fact_match", fk, orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))))
-    for column, values in (("winner", ACCEPTED_WINNERS), ("status", ACCEPTED_STATUSES)):
-        outside = check_accepted_values(model.fact_match, column, values)
-        parts.append(row("accepted_values", "stage_matches", column, outside.agg(F.count(F.lit(1)).alias("failures"))))
-    parts.append(row("non_negative", "fact_match", "goals", negative_scores(model).agg(F.count(F.lit(1)).alias("failures"))))
+    Ten scans in all: each key is grouped once, and the match fact's other checks share two passes.
+    """
+    parts = [key_report(df, table, column) for table, column, df in key_columns(model)]
+    parts += [relationship_report(model), value_report(model.fact_match)]
     return _union(parts).withColumn("passed", F.col("failures") == 0)

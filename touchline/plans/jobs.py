@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.sizing import broadcast_if_small
-from touchline.plans import checks, corrections, coverage, current, marts, profiling, ratings, reports
+from touchline.plans import checked_build, checks, corrections, coverage, current, marts, profiling, ratings, reports
 from touchline.plans.ingest import LANDING, load_landings, payload_id, plan_load
 from touchline.plans.model import Model
 from touchline.plans.store import BRONZE_COLUMNS, Warehouse, new_batch_id, now_utc
@@ -232,6 +232,13 @@ def dim_team(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_mart(spark, source_dir, "dim_team")
 
 
+def dim_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every team's names with their periods; return the written table."""
+    warehouse = loaded_warehouse(spark, source_dir)
+    warehouse.overwrite("dim_team_history", marts.dim_team_history(warehouse.bronze(with_fields=True)))
+    return warehouse.read("dim_team_history")
+
+
 def dim_referee(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_mart(spark, source_dir, "dim_referee")
 
@@ -265,6 +272,12 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def build_checked_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish the marts, but none that is built from a table whose checks failed; one row per table."""
+    bronze = loaded_warehouse(spark, source_dir).bronze(with_fields=True)
+    return checked_build.build_checked_warehouse(Warehouse.for_source(spark, source_dir), bronze, read_league_names(spark, source_dir))
+
+
 def team_sides(spark: SparkSession, source_dir: str) -> DataFrame:
     return built(spark, source_dir).team_sides
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from touchline.functions import COUNTED_STATUSES, iso_week, quarter_label, side_points
+from touchline.functions import COUNTED_STATUSES, iso_week, quarter_label, side_points, strict_wall_clock
 from touchline.operators.sizing import broadcast_if_small
 from touchline.plans import staging
 from touchline.plans.store import Warehouse
+from touchline.sources.schemas import PAYLOAD_TEAMS_SCHEMA
 
 MART_NAMES = [
     "dim_league",
@@ -61,6 +62,34 @@ def dim_team(teams: DataFrame) -> DataFrame:
     return teams.select("team_id", "team_name", "short_name", "tla")
 
 
+def dim_team_history(bronze: DataFrame) -> DataFrame:
+    """Every name a team has played under, with the period from its first match to that of the next name.
+
+    Matches of any status count from their kickoff. Of several at one kickoff the one with the
+    greatest id speaks for the team, and there the home side. Appearances are reduced to one per
+    team and kickoff where they are read; one sort per team then finds the runs of equal names.
+    """
+    p = staging.payload_fields(bronze, PAYLOAD_TEAMS_SCHEMA)
+
+    def side(team_id: str, team: str, rank: int):
+        named = [p.getField(team).getField(name).alias(alias) for name, alias in (("name", "team_name"), ("shortName", "short_name"), ("tla", "tla"))]
+        return F.struct(F.col(team_id).alias("team_id"), F.struct(*named).alias("names"), F.struct("match_id", F.lit(rank).alias("side")).alias("order"))
+
+    kickoff = strict_wall_clock(F.col("utc_date"), "utcDate").alias("kickoff")
+    sides = bronze.select(kickoff, F.inline(F.array(side("home_team_id", "homeTeam", 1), side("away_team_id", "awayTeam", 0))))
+    known = sides.where(F.col("team_id").isNotNull() & F.col("kickoff").isNotNull())
+    appearances = known.groupBy("team_id", "kickoff").agg(F.max_by("names", "order").alias("names"))
+    team = Window.partitionBy("team_id").orderBy("kickoff")
+    before = F.lag("names").over(team)
+    renamed = before.isNull() | ~before["team_name"].eqNullSafe(F.col("names.team_name"))
+    runs = appearances.withColumn("renamed", renamed.cast("int")).withColumn("run", F.sum("renamed").over(team))
+    periods = runs.groupBy("team_id", "run").agg(
+        F.min("kickoff").alias("valid_from"), F.max_by("names", "kickoff").alias("names"), F.count("*").alias("appearances")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("team_id").orderBy("run")).alias("valid_to")
+    return periods.select("team_id", "names.team_name", "names.short_name", "names.tla", "valid_from", until, "appearances")
+
+
 def dim_referee(match_referees: DataFrame) -> DataFrame:
     """Distinct referees with an id; two spellings of one id give two rows."""
     return (
@@ -236,12 +265,16 @@ def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> BuiltMarts:
 PUBLISHED = "published_marts"
 
 
-def publish_marts(warehouse: Warehouse) -> None:
+def publish_marts(warehouse: Warehouse, tables: dict[str, str] | None = None) -> None:
     """Make the newest build of all eight marts the published one, in one step.
 
-    Reports and checks build and read newer marts without touching what is published.
+    Reports and checks build and read newer marts without touching what is published. `tables`
+    names the written table behind each mart to publish, if not all of the build; the others stay.
     """
-    rows = [(name, warehouse.location(name)) for name in MART_NAMES]
+    if tables is None:
+        tables = {name: name for name in MART_NAMES}
+    folders = published_folders(warehouse) | {name: warehouse.location(table) for name, table in tables.items()}
+    rows = list(folders.items())
     warehouse.overwrite(PUBLISHED, warehouse.spark.createDataFrame(rows, "table_name string, folder string").coalesce(1))
 
 

@@ -391,3 +391,51 @@ GOALS_BY_MATCHDAY_SQL = _q(
        count(*) FILTER (WHERE winner = 'AWAY_TEAM') AS away_wins
 FROM fact_match WHERE status IN ('FINISHED', 'AWARDED') GROUP BY ALL"""
 )
+
+BUILD_CHECKED_WAREHOUSE_SQL = f"""
+WITH q AS (SELECT table_name AS checked, check_name, failures > 0 AS failed FROM ({QUALITY_REPORT_SQL})),
+stops AS (
+  SELECT coalesce(bool_or(failed) FILTER (WHERE checked = 'stage_matches'), false) AS stage,
+         coalesce(bool_or(failed) FILTER (WHERE checked = 'fact_match' AND check_name <> 'relationship'), false) AS fact
+  FROM q
+),
+tables AS (
+  SELECT unnest(['stage_matches', 'dim_league', 'dim_season', 'dim_team', 'dim_referee', 'dim_date',
+                 'bridge_match_referee', 'fact_match', 'fact_standings']) AS table_name
+),
+outcomes AS (
+  SELECT table_name, (table_name IN ('fact_match', 'fact_standings') AND stage) OR (table_name = 'fact_standings' AND fact) AS skipped
+  FROM tables, stops
+)
+SELECT table_name, CASE WHEN skipped THEN 'skipped' ELSE 'built' END AS outcome,
+       CASE WHEN NOT skipped THEN (SELECT count(*) FROM q WHERE checked = table_name AND failed) END AS failed_checks
+FROM outcomes"""
+
+DIM_TEAM_HISTORY_SQL = MODEL_CTE.rstrip() + f""",
+sides AS (
+  SELECT s.kickoff, s.match_id, 1 AS home, s.home_team_id AS team_id, {_text('$.homeTeam.name')} AS team_name,
+         {_text('$.homeTeam.shortName')} AS short_name, {_text('$.homeTeam.tla')} AS tla
+  FROM stage_matches s JOIN bronze b USING (match_id)
+  UNION ALL
+  SELECT s.kickoff, s.match_id, 0, s.away_team_id, {_text('$.awayTeam.name')},
+         {_text('$.awayTeam.shortName')}, {_text('$.awayTeam.tla')}
+  FROM stage_matches s JOIN bronze b USING (match_id)
+),
+appearances AS (
+  SELECT * FROM sides WHERE team_id IS NOT NULL AND kickoff IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY team_id, kickoff ORDER BY match_id DESC, home DESC) = 1
+),
+-- Each appearance that begins a name, and the one that begins the next.
+starts AS (
+  SELECT team_id, kickoff FROM appearances
+  WINDOW w AS (PARTITION BY team_id ORDER BY kickoff)
+  QUALIFY row_number() OVER w = 1 OR team_name IS DISTINCT FROM lag(team_name) OVER w
+),
+periods AS (
+  SELECT team_id, kickoff AS valid_from, lead(kickoff) OVER (PARTITION BY team_id ORDER BY kickoff) AS valid_to FROM starts
+)
+SELECT p.team_id, arg_max_null(a.team_name, a.kickoff) AS team_name, arg_max_null(a.short_name, a.kickoff) AS short_name,
+       arg_max_null(a.tla, a.kickoff) AS tla, p.valid_from, p.valid_to, count(*) AS appearances
+FROM periods p JOIN appearances a
+  ON a.team_id = p.team_id AND a.kickoff >= p.valid_from AND (p.valid_to IS NULL OR a.kickoff < p.valid_to)
+GROUP BY p.team_id, p.valid_from, p.valid_to"""

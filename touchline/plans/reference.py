@@ -26,6 +26,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dim_league": model_sql.DIM_LEAGUE_SQL,
     "dim_season": model_sql.DIM_SEASON_SQL,
     "dim_team": model_sql.DIM_TEAM_SQL,
+    "dim_team_history": model_sql.DIM_TEAM_HISTORY_SQL,
     "dim_referee": model_sql.DIM_REFEREE_SQL,
     "dim_date": model_sql.DIM_DATE_SQL,
     "bridge_match_referee": model_sql.BRIDGE_MATCH_REFEREE_SQL,
@@ -49,6 +50,7 @@ REFERENCE_SQL: dict[str, str] = {
     "check_accepted_values": model_sql.CHECK_ACCEPTED_VALUES_SQL,
     "check_non_negative_scores": model_sql.CHECK_NON_NEGATIVE_SCORES_SQL,
     "quality_report": model_sql.QUALITY_REPORT_SQL,
+    "build_checked_warehouse": model_sql.BUILD_CHECKED_WAREHOUSE_SQL,
     "row_count_reconciliation": model_sql.ROW_COUNT_RECONCILIATION_SQL,
     "partition_slice": model_sql.PARTITION_SLICE_SQL,
     "export_match_files": model_sql.EXPORT_MATCH_FILES_SQL,
