@@ -75,11 +75,12 @@ class ToxicityModel:
         """Each word's probability of being toxic, given its sentence."""
         known = np.zeros(1 << 20, bool)
         known[self.keys >> np.uint64(44)] = True
-        hashes = words.features.ravel()
-        maybe = np.flatnonzero(known[hashes >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), self.keys.size - 1)
-        hit = self.keys[at] == hashes[maybe]
-        emissions = np.bincount(maybe[hit] // words.features.shape[1], self.weights[at[hit]], words.starts.size)
+        emissions = np.zeros(words.starts.size)
+        for hashes in words.features.T:
+            maybe = np.flatnonzero(known[hashes >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), self.keys.size - 1)
+            hit = self.keys[at] == hashes[maybe]
+            emissions[maybe[hit]] += self.weights[at[hit]]
         return self.chain.marginals(emissions + self.bias, words.first)
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, list[list[dict[str, int]]]]:
@@ -155,6 +156,14 @@ def toxic_stems(words: Words, toxic: np.ndarray, rounds: int = 300) -> np.ndarra
     return vocabulary[weights > 0.25 * weights.max()] if weights.any() else vocabulary[:0]
 
 
+def holds_any(features: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """Which rows of `features` hold one of the sorted, non-empty `marked`; column by column, to bound memory."""
+    found = np.zeros(len(features), bool)
+    for column in features.T:
+        found |= marked[np.minimum(np.searchsorted(marked, column), marked.size - 1)] == column
+    return found
+
+
 def fit_texts(texts: list[str], toxic: np.ndarray, share: float | None = None) -> ToxicityModel:
     """Fit the field, then the document weights, to texts whose label says whether they are toxic.
 
@@ -166,16 +175,20 @@ def fit_texts(texts: list[str], toxic: np.ndarray, share: float | None = None) -
     parts = [read_words(texts[i : i + 200])[0] for i in range(0, len(texts), 200)]  # in parts, to bound memory
     for i, part in enumerate(parts):
         part.text += 200 * i
-    words = Words(*(np.concatenate([getattr(part, f.name) for part in parts]) for f in fields(Words)))
+    columns = {}
+    for f in fields(Words):  # each part lets go of what is joined
+        columns[f.name] = np.concatenate([part.__dict__.pop(f.name) for part in parts])
+    words = Words(**columns)
     marked = toxic_stems(words, toxic.astype(float))
-    labels = (np.isin(words.features, marked).any(axis=1) & (toxic[words.text] == 1)).astype(np.int64)
-    if not labels.any():
+    if not marked.size:
         return empty
+    like_toxic = holds_any(words.features, marked)
+    labels = (like_toxic & (toxic[words.text] == 1)).astype(np.int64)
     keys = np.unique(words.features[labels == 1])
     keys = keys[keys != 0]
     sentence = np.cumsum(words.first) - 1
     held = np.bincount(sentence, labels) > 0
-    held |= np.bincount(sentence, np.isin(words.features, marked).any(axis=1)) > 0
+    held |= np.bincount(sentence, like_toxic) > 0
     held |= np.random.default_rng(7).random(held.size) < held.mean()  # ordinary sentences beside the toxic ones
     chosen = held[sentence]
     hashes = words.features[chosen]
