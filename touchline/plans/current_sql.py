@@ -79,3 +79,53 @@ SELECT match_id, CAST(kickoff AT TIME ZONE 'UTC' AS TIMESTAMP) AS kickoff,
        {_int('$.score.fullTime.home', 'INTEGER')} AS home_goals, {_int('$.score.fullTime.away', 'INTEGER')} AS away_goals,
        {_int('$.score.halfTime.home', 'INTEGER')} AS ht_home_goals, {_int('$.score.halfTime.away', 'INTEGER')} AS ht_away_goals
 FROM final"""
+
+
+# Both sides of every counted match in its current version, with running totals.
+CURRENT_STANDINGS_SQL = f"""
+WITH cur AS ({LATEST_MATCH_VERSIONS_SQL}),
+m AS (
+  SELECT match_id, {_int('$.competition.id')} AS competition_id, {_int('$.season.id')} AS season_id,
+         {_int('$.matchday', 'INTEGER')} AS matchday, json_extract_string(payload, '$.score.winner') AS winner,
+         {_int('$.homeTeam.id')} AS home_id, {_int('$.awayTeam.id')} AS away_id,
+         {_int('$.score.fullTime.home', 'INTEGER')} AS home, {_int('$.score.fullTime.away', 'INTEGER')} AS away
+  FROM cur WHERE status IN ('FINISHED', 'AWARDED')
+),
+sides AS (
+  SELECT match_id, 'HOME' AS side, competition_id, season_id, matchday, home_id AS team_id, home AS goals_for, away AS goals_against,
+         CASE winner WHEN 'HOME_TEAM' THEN 3 WHEN 'DRAW' THEN 1 ELSE 0 END AS points FROM m
+  UNION ALL
+  SELECT match_id, 'AWAY', competition_id, season_id, matchday, away_id, away, home,
+         CASE winner WHEN 'AWAY_TEAM' THEN 3 WHEN 'DRAW' THEN 1 ELSE 0 END FROM m
+)
+SELECT *, CAST(sum(points) OVER w AS BIGINT) AS total_points, CAST(sum(goals_for) OVER w AS BIGINT) AS total_goals_for,
+       CAST(sum(goals_against) OVER w AS BIGINT) AS total_goals_against
+FROM sides
+WINDOW w AS (PARTITION BY team_id, season_id, competition_id
+  ORDER BY matchday NULLS FIRST, match_id, side DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+# Walks the landings of each match in order: late ones before any result, then the first result.
+OVERDUE_RESULTS_SQL = f"""
+WITH r AS (
+  SELECT {_int('$.id')} AS match_id, file_name, fetched_at,
+         TRY_CAST(json_extract_string(payload, '$.utcDate') AS TIMESTAMPTZ) AS kickoff,
+         json_extract_string(payload, '$.status') AS status
+  FROM match_records
+),
+landed AS (
+  SELECT match_id, file_name, fetched_at, min(kickoff) AS kickoff, coalesce(bool_or(status IN ('FINISHED', 'AWARDED')), false) AS has_result
+  FROM r WHERE match_id IS NOT NULL GROUP BY ALL
+),
+walked AS (
+  SELECT *, max(has_result) OVER (PARTITION BY match_id ORDER BY fetched_at, file_name) AS resolved,
+         row_number() OVER (PARTITION BY match_id ORDER BY fetched_at, file_name) AS place
+  FROM landed
+),
+overdue AS (
+  SELECT match_id, min(place) AS place FROM walked
+  WHERE NOT resolved AND epoch_us(fetched_at) - epoch_us(kickoff) > 259200000000 GROUP BY match_id
+)
+SELECT w.match_id, w.file_name, w.kickoff, w.fetched_at AS overdue_since,
+       (SELECT min(l.fetched_at) FROM walked l WHERE l.match_id = w.match_id AND l.place > w.place AND l.has_result) AS resolved_at
+FROM overdue o JOIN walked w USING (match_id, place)"""

@@ -16,7 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.sizing import broadcast_if_small
-from touchline.plans import checked_build, checks, corrections, coverage, current, marts, profiling, ratings, reports
+from touchline.plans import (
+    checked_build,
+    checks,
+    corrections,
+    coverage,
+    current,
+    history,
+    marts,
+    profiling,
+    ratings,
+    referees,
+    reports,
+    source_fields,
+)
 from touchline.plans.ingest import LANDING, load_landings, payload_id, plan_load
 from touchline.plans.model import Model
 from touchline.plans.store import BRONZE_COLUMNS, Warehouse, new_batch_id, now_utc
@@ -619,3 +632,19 @@ def export_match_files(spark: SparkSession, source_dir: str) -> DataFrame:
         warehouse.bronze(), coverage.available_seasons(read_season_probes(spark, source_dir)), out_dir
     )
     return export.read_exported_envelopes(spark, out_dir)
+
+
+def landing_history_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume and update lag over all landings, from profiles taken once per landing."""
+    warehouse = Warehouse.for_source(spark, source_dir)
+    return history.history_report(history.profile_landings(warehouse, read_match_records(spark, source_dir)))
+
+
+def source_field_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field and JSON type that the source has sent, with its first and last fetch."""
+    return source_fields.source_field_catalogue(read_match_records(spark, source_dir))
+
+
+def referee_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Referees probably listed under two ids."""
+    return referees.referee_duplicates(model(spark, source_dir).bridge_match_referee)

@@ -439,3 +439,25 @@ SELECT p.team_id, arg_max_null(a.team_name, a.kickoff) AS team_name, arg_max_nul
 FROM periods p JOIN appearances a
   ON a.team_id = p.team_id AND a.kickoff >= p.valid_from AND (p.valid_to IS NULL OR a.kickoff < p.valid_to)
 GROUP BY p.team_id, p.valid_from, p.valid_to"""
+
+# Compares all names of all ids, so it suits small tables only.
+REFEREE_DUPLICATES_SQL = MODEL_CTE.rstrip() + """,
+listed AS (
+  SELECT *, trim(regexp_replace(lower(referee_name), '\\s+', ' ', 'g')) AS name FROM bridge_match_referee
+  WHERE referee_id IS NOT NULL AND trim(regexp_replace(referee_name, '\\s+', ' ', 'g')) != ''
+),
+people AS (
+  SELECT referee_id, min(referee_name) AS referee_name, count(DISTINCT match_id) AS matches,
+         list(DISTINCT name) AS names, list(DISTINCT nationality) FILTER (nationality IS NOT NULL) AS nationalities,
+         list(DISTINCT match_id) AS match_ids
+  FROM listed GROUP BY referee_id
+),
+pairs AS (
+  SELECT a.referee_id, b.referee_id AS other_id, a.referee_name, b.referee_name AS other_name,
+         (SELECT min(levenshtein(x.n, y.n)) FROM unnest(a.names) x(n), unnest(b.names) y(n)) AS distance,
+         a.matches, b.matches AS other_matches
+  FROM people a JOIN people b ON a.referee_id < b.referee_id
+    AND list_has_any(a.nationalities, b.nationalities) AND NOT list_has_any(a.match_ids, b.match_ids)
+)
+SELECT referee_id, other_id, referee_name, other_name, CAST(distance AS INTEGER) AS distance, matches, other_matches
+FROM pairs WHERE distance <= 2"""

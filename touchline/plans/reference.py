@@ -56,6 +56,7 @@ REFERENCE_SQL: dict[str, str] = {
     "export_match_files": model_sql.EXPORT_MATCH_FILES_SQL,
     "head_to_head": model_sql.HEAD_TO_HEAD_SQL,
     "team_form": model_sql.TEAM_FORM_SQL,
+    "referee_duplicates": model_sql.REFEREE_DUPLICATES_SQL,
     "goals_by_matchday": model_sql.GOALS_BY_MATCHDAY_SQL,
     "matches_by_partition": profiling_sql.MATCHES_BY_PARTITION_SQL,
     "distinct_statuses": profiling_sql.DISTINCT_STATUSES_SQL,

@@ -1,5 +1,5 @@
-"""Structured Streaming runs of the bronze load and of the current-matches merge."""
+"""Structured Streaming runs of the bronze load, the merges by key and the result tracking."""
 
-from touchline.streaming.landings import ingest_stream, merge_stream
+from touchline.streaming.landings import ingest_stream, merge_stream, overdue_stream, standings_stream
 
-__all__ = ["ingest_stream", "merge_stream"]
+__all__ = ["ingest_stream", "merge_stream", "overdue_stream", "standings_stream"]
