@@ -22,6 +22,7 @@ from touchline.plans import (
     corrections,
     coverage,
     current,
+    forecasts,
     history,
     marts,
     profiling,
@@ -648,3 +649,8 @@ def source_field_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
 def referee_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Referees probably listed under two ids."""
     return referees.referee_duplicates(model(spark, source_dir).bridge_match_referee)
+
+
+def fixture_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected goals and result chances of every match still to play."""
+    return forecasts.fixture_forecasts(loaded_warehouse(spark, source_dir).bronze(with_fields=True))
