@@ -90,12 +90,12 @@ def apply_corrections(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """
     table = corrected_table(warehouse)
     pending = table.pending(records)
-    if not pending.isEmpty():
+    if pending:
         stored = warehouse.bronze_stored().select(
             "match_id", F.col("landing_file").alias("file_name"), F.col("landing_fetched_at").alias("fetched_at")
         )
-        accepted = stored.join(pending.select(*LANDING).distinct(), LANDING, "left_semi")
-        table.update(pending, candidate_versions(pending, accepted), settle_versions)
+        accepted = stored.join(pending.records.select(*LANDING).distinct(), LANDING, "left_semi")
+        table.update(pending, candidate_versions(pending.records, accepted), settle_versions)
     _write_review(warehouse, table)
     return corrected_matches_fact(table.read())
 
