@@ -127,3 +127,17 @@ def test_malformed_landed_file_stores_nothing(spark, scratch):
     with pytest.raises(Exception, match="MALFORMED|Malformed"):
         load_landings(warehouse, read_landed_files(spark, f"{scratch}/landing"))
     assert warehouse.bronze().count() == 0
+
+
+def bytes_read(spark) -> int:
+    return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_exported_files_are_read_back_once(spark, scratch):
+    """Not several times over, as Spark's JSON reader does for texts within a file."""
+    element = json.dumps({"id": 1, "note": "made up for the test " * 50})
+    path = f"{scratch}/matches/file_league=PL/file_season=2024/part-0.txt"
+    write(path, '{"matches": [' + ",\n".join([element] * 2_000) + "]}")
+    before = bytes_read(spark)
+    assert [tuple(r) for r in export.read_exported_envelopes(spark, scratch).collect()] == [("PL", "2024", 2_000, 1)]
+    assert bytes_read(spark) - before < 1.5 * os.path.getsize(path)

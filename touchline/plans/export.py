@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ENVELOPE_READ_SCHEMA = "matches array<string>, file_league string, file_season string"
+# Only the ids are kept. As variants they come from one pass over the file; for text fields Spark
+# goes back to the file for each value and reads it several times over.
+ENVELOPE_READ_SCHEMA = "matches array<struct<id variant>>, file_league string, file_season string"
 
 
 def export_match_files(bronze: DataFrame, available: DataFrame, out_dir: str) -> None:
@@ -33,13 +35,9 @@ def read_exported_envelopes(spark, out_dir: str) -> DataFrame:
     elements = envelopes.select(
         "file_league",
         "file_season",
-        F.explode("matches").alias("m"),
-    ).select(
-        "file_league",
-        "file_season",
-        F.get_json_object("m", "$.id").alias("id"),
+        F.explode("matches.id").alias("id"),
     )
     return elements.groupBy("file_league", "file_season").agg(
         F.count(F.lit(1)).alias("n_matches"),
-        F.count_distinct("id").alias("n_distinct_ids"),
+        F.count_distinct(F.col("id").cast("string")).alias("n_distinct_ids"),
     )
