@@ -119,3 +119,10 @@ def test_profiles_of_a_source_without_rows(spark):
     nothing = spark.createDataFrame([], "file_name string, fetched_at timestamp, payload string")
     assert {r.null_pct for r in profiling.null_profile(nothing).collect()} == {None}
     assert profiling.scan_flattened(nothing).count() == 0
+
+
+def test_null_profile_keeps_no_parsed_payloads(spark, monkeypatch):
+    rows = spark.createDataFrame([("PL_2024.json", '{"id": 1, "a": null}'), ("PL_2024.json", '{"id": 2}')], "file_name string, payload string")
+    monkeypatch.setattr(type(rows), "persist", lambda *args: 1 / 0)
+    got = {r.column_name: r.null_pct for r in profiling.null_profile(rows).collect()}
+    assert got == {"id": 0.0, "a": 100.0, "file_league": 0.0, "file_season": 0.0}
