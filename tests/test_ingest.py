@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import write_tables
-from touchline.plans import jobs
+from touchline.plans import ingest, jobs
 from touchline.plans.ingest import load_landings, plan_load
 from touchline.plans.store import Warehouse
 from touchline.sources import read_match_records
@@ -222,3 +222,16 @@ def test_load_without_success_markers(spark, scratch):
         assert warehouse.bronze().count() == inserted > 0
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_large_loads_shuffle_only_landings_with_stored_ids(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "BROADCAST_ROW_LIMIT", 0)
+    plans, rows = [], ingest.bronze_rows
+    monkeypatch.setattr(ingest, "bronze_rows", lambda records, *args: plans.append(records) or rows(records, *args))
+    records = random_records(31)
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    load_landings(warehouse, read_match_records(spark, write_tables(spark, f"{scratch}/t", records)))
+    stored, _, _ = brute_force(records)
+    assert {r.match_id: r.payload for r in warehouse.bronze().collect()} == {k: v[1] for k, v in stored.items()}
+    whole, picked = plans[0]._jdf.queryExecution().optimizedPlan().children().apply(0), plans[0]._jdf.queryExecution().optimizedPlan().children().apply(1)
+    assert "Join Inner" not in whole.toString() and "Join Inner" in picked.toString()
