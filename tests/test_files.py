@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.builders import golden_records, write_tables
-from touchline.plans import export
+from touchline.plans import export, ingest
 from touchline.plans.ingest import load_landings
 from touchline.plans.store import Warehouse
 from touchline.sources import read_landed_files, read_match_records, read_seed_csv, scan_match_files
@@ -141,3 +141,13 @@ def test_exported_files_are_read_back_once(spark, scratch):
     before = bytes_read(spark)
     assert [tuple(r) for r in export.read_exported_envelopes(spark, scratch).collect()] == [("PL", "2024", 2_000, 1)]
     assert bytes_read(spark) - before < 1.5 * os.path.getsize(path)
+
+
+def test_a_landed_folder_is_parsed_once(spark, scratch, monkeypatch):
+    write(f"{scratch}/landing/20250601T000000Z/PL_2024.json", '{"matches": [{"id": 1}, {"id": 2}]}')
+    loaded, load = [], ingest.load_landings
+    monkeypatch.setattr(ingest, "load_landings", lambda warehouse, records: loaded.append(records) or load(warehouse, records))
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    assert [r.n_inserted for r in ingest.load_landing_folder(warehouse, f"{scratch}/landing").collect()] == [2]
+    assert ingest.load_landing_folder(warehouse, f"{scratch}/landing").count() == 0
+    assert all(name.endswith(".parquet") for records in loaded for name in records.inputFiles())
