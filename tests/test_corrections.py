@@ -7,8 +7,12 @@ import os
 import random
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from tests.builders import match
+from touchline.operators.versions import pick_newest
 from touchline.plans import corrections
+from touchline.plans.corrections import VERSIONS_SCHEMA, settle_versions
 from touchline.plans.ingest import load_landings
 from touchline.plans.store import Warehouse
 from touchline.sources.schemas import MATCH_RECORDS_SCHEMA
@@ -88,3 +92,11 @@ def test_buckets_without_new_landings_keep_their_files(spark, scratch):
     assert corrections.apply_corrections(warehouse, landed).count() == len(first)
     after = {b.bucket: b.version for b in table.buckets()}
     assert len(before) > 2 and sum(after[b] != before[b] for b in before) == 1
+
+
+def test_versions_are_shuffled_once_to_their_buckets(spark):
+    """Payloads make up nearly all of a version, so every further shuffle or spill costs as much as the first."""
+    versions = spark.createDataFrame([], VERSIONS_SCHEMA).withColumn("bucket", F.col("match_id").cast("int")).repartition("bucket")
+    for settled in (settle_versions(versions), pick_newest(versions, within=("bucket",))):
+        plan = settled._jdf.queryExecution().sparkPlan().toString() + settled._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ENSURE_REQUIREMENTS") == 0 and "bucket" in settled.columns

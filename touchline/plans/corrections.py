@@ -63,10 +63,11 @@ def candidate_versions(records: DataFrame, accepted: DataFrame) -> DataFrame:
 def settle_versions(versions: DataFrame) -> DataFrame:
     """Of each match, the newest version in time and all newer ones, with the final one and late corrections marked.
 
-    Repeats of one update are reduced first, where they are read, so what is left of a match stays small.
+    Repeats of one update are reduced first, so what is left of a match stays small. The rows come
+    dealt out by `bucket`, and all windows keep to it, so payloads are not shuffled again.
     """
-    repeats = Window.partitionBy("match_id", "accepted", "in_time", "last_updated").orderBy(*newest_first())
-    match = Window.partitionBy("match_id")
+    repeats = Window.partitionBy("bucket", "match_id", "accepted", "in_time", "last_updated").orderBy(*newest_first())
+    match = Window.partitionBy("bucket", "match_id")
     ranked = (
         versions.withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
@@ -80,7 +81,7 @@ def settle_versions(versions: DataFrame) -> DataFrame:
     final_update = F.max(F.when(F.col("is_final"), F.col("last_updated"))).over(match)
     later = F.col("last_updated").isNotNull() & (final_update.isNull() | (F.col("last_updated") > final_update))
     parsed = F.when(F.col("parsed").isNull(), F.from_json("payload", INSERT_SCHEMA)).otherwise(F.col("parsed"))
-    return marked.withColumns({"is_late": later, "parsed": parsed}).select(*VERSIONS_SCHEMA.fieldNames())
+    return marked.withColumns({"is_late": later, "parsed": parsed}).select(*VERSIONS_SCHEMA.fieldNames(), "bucket")
 
 
 def apply_corrections(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def apply_corrections(warehouse: Warehouse, records: DataFrame) -> DataFrame:
             "match_id", F.col("landing_file").alias("file_name"), F.col("landing_fetched_at").alias("fetched_at")
         )
         accepted = stored.join(pending.records.select(*LANDING).distinct(), LANDING, "left_semi")
-        table.update(pending, candidate_versions(pending.records, accepted), settle_versions)
+        table.update(pending, candidate_versions(pending.records, accepted), settle_versions, in_buckets=True)
     _write_review(warehouse, table)
     return corrected_matches_fact(table.read())
 
