@@ -28,6 +28,12 @@ def test_integer_reading(spark):
     assert got == [2, 2, None, None, None, -3, None, None, None, None]
 
 
+def test_integer_reading_parses_a_payload_once(spark):
+    df = spark.createDataFrame([('{"v": 2}',)], "p string")
+    read = df.select(int_from_text(F.from_json("p", "v string").getField("v")).alias("v"))
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_elapsed_days_floor(spark):
     pairs = [
         ("2024-01-01T10:00:00Z", "2024-01-01T09:00:00Z", -1),
