@@ -7,7 +7,7 @@ import json
 from tests.builders import GOLDEN_MATCHES, utc
 from touchline.plans.checked_build import build_checked_warehouse
 from touchline.plans.ingest import load_landings
-from touchline.plans.marts import published_folders
+from touchline.plans.marts import build_marts, published_folders
 from touchline.plans.store import Warehouse
 from touchline.sources.schemas import LEAGUE_NAMES_SCHEMA, MATCH_RECORDS_SCHEMA
 
@@ -60,3 +60,19 @@ def test_tables_never_built_stay_absent(spark, scratch):
     warehouse = Warehouse(spark, f"{scratch}/w")
     build(spark, warehouse, {4}, "2025-06-01T00:00:00Z")
     assert {"fact_match", "fact_standings"} & published(spark, warehouse).keys() == set()
+
+
+def test_small_marts_are_read_from_written_ones(spark, scratch, monkeypatch):
+    """Bronze is scanned once for a mart at most, and not at all for those that a written mart gives."""
+    read, overwrite = {}, Warehouse.overwrite
+
+    def noted(warehouse, table, df, partition_by=None):
+        read[table] = {table for table in ("bronze", "dim_season", "bridge_match_referee") for file in df.inputFiles() if f"/{table}/" in file}
+        overwrite(warehouse, table, df, partition_by)
+
+    monkeypatch.setattr(Warehouse, "overwrite", noted)
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    load_landings(warehouse, spark.createDataFrame([(n, utc("2025-06-01T00:00:00Z"), json.dumps(m)) for n, m in GOLDEN_MATCHES], MATCH_RECORDS_SCHEMA))
+    build_marts(warehouse, warehouse.bronze(with_fields=True), spark.createDataFrame([("PL", "Premier Test League")], LEAGUE_NAMES_SCHEMA))
+    assert read["dim_team"] == {"bronze"}
+    assert (read["dim_date"], read["dim_referee"]) == ({"dim_season"}, {"bridge_match_referee"})

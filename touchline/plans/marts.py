@@ -197,21 +197,21 @@ def fact_standings(matches: DataFrame) -> DataFrame:
 def build_marts(warehouse: Warehouse, bronze: DataFrame, seed: DataFrame, prefix: str = "") -> DataFrame:
     """Write all eight marts, replacing earlier ones; return (table_name, rows) per mart.
 
-    The standings are computed from the written match fact, which is read once.
+    The calendar, the referees and the standings are computed from the written seasons, bridge
+    and match fact, which are much smaller than bronze.
     """
-    seasons = staging.stage_seasons(bronze)
-    referees = staging.stage_match_referees(bronze)
     builds = {
         "dim_league": dim_league(staging.stage_competitions(bronze), seed),
-        "dim_season": dim_season(seasons),
+        "dim_season": dim_season(staging.stage_seasons(bronze)),
         "dim_team": dim_team(staging.stage_teams(bronze)),
-        "dim_referee": dim_referee(referees),
-        "dim_date": dim_date(staging.date_spine(staging.date_bounds(seasons))),
-        "bridge_match_referee": bridge_match_referee(referees),
+        "bridge_match_referee": bridge_match_referee(staging.stage_match_referees(bronze)),
         "fact_match": fact_match(staging.stage_matches(bronze)),
     }
     for name, df in builds.items():
         warehouse.overwrite(prefix + name, df)
+    bounds = staging.date_bounds(warehouse.read(prefix + "dim_season"))
+    warehouse.overwrite(prefix + "dim_date", dim_date(staging.date_spine(bounds)))
+    warehouse.overwrite(prefix + "dim_referee", dim_referee(warehouse.read(prefix + "bridge_match_referee")))
     warehouse.overwrite(prefix + "fact_standings", fact_standings(warehouse.read(prefix + "fact_match")))
     spark = warehouse.spark
     counts = [(name, warehouse.read(prefix + name).count()) for name in MART_NAMES]
