@@ -7,7 +7,7 @@ import json
 from tests.builders import GOLDEN_MATCHES, utc
 from touchline.plans.checked_build import build_checked_warehouse
 from touchline.plans.ingest import load_landings
-from touchline.plans.marts import build_marts, published_folders
+from touchline.plans.marts import build_marts, ensure_marts, published_folders
 from touchline.plans.store import Warehouse
 from touchline.sources.schemas import LEAGUE_NAMES_SCHEMA, MATCH_RECORDS_SCHEMA
 
@@ -76,3 +76,20 @@ def test_small_marts_are_read_from_written_ones(spark, scratch, monkeypatch):
     build_marts(warehouse, warehouse.bronze(with_fields=True), spark.createDataFrame([("PL", "Premier Test League")], LEAGUE_NAMES_SCHEMA))
     assert read["dim_team"] == {"bronze"}
     assert (read["dim_date"], read["dim_referee"]) == ({"dim_season"}, {"bridge_match_referee"})
+
+
+def test_noting_what_was_built_starts_no_python_worker(spark, scratch, monkeypatch):
+    states, overwrite = [], Warehouse.overwrite
+
+    def noted(warehouse, table, df, partition_by=None):
+        if table == "marts_state":
+            states.append(df._jdf.queryExecution().optimizedPlan().toString())
+        overwrite(warehouse, table, df, partition_by)
+
+    monkeypatch.setattr(Warehouse, "overwrite", noted)
+    warehouse = Warehouse(spark, f"{scratch}/w")
+    seed = spark.createDataFrame([("PL", "Premier Test League")], LEAGUE_NAMES_SCHEMA)
+    load_landings(warehouse, spark.createDataFrame([(n, utc("2025-06-01T00:00:00Z"), json.dumps(m)) for n, m in GOLDEN_MATCHES], MATCH_RECORDS_SCHEMA))
+    ensure_marts(warehouse, seed)
+    ensure_marts(warehouse, seed)
+    assert len(states) == 1 and "LogicalRDD" not in states[0]

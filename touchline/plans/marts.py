@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from touchline.functions import COUNTED_STATUSES, iso_week, quarter_label, side_points, strict_wall_clock
 from touchline.operators.sizing import broadcast_if_small
 from touchline.plans import staging
-from touchline.plans.store import Warehouse
+from touchline.plans.store import Warehouse, literal_rows
 from touchline.sources.schemas import PAYLOAD_TEAMS_SCHEMA
 
 MART_NAMES = [
@@ -258,7 +258,7 @@ def ensure_marts(warehouse: Warehouse, seed: DataFrame) -> BuiltMarts:
     complete = all(warehouse.exists(name) for name in MART_NAMES)
     if built is None or built.state != state or not complete:
         build_marts(warehouse, warehouse.bronze(with_fields=True), seed)
-        warehouse.overwrite(MARTS_STATE, warehouse.spark.createDataFrame([(state,)], "state string").coalesce(1))
+        warehouse.overwrite(MARTS_STATE, literal_rows(warehouse.spark, [{"state": state}], "state string"))
     return BuiltMarts(warehouse)
 
 
