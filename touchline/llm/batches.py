@@ -37,12 +37,17 @@ def text_slices(
 
 
 def map_texts(
-    rows: DataFrame, column: str, schema: StructType | str, handle: Callable[[pa.RecordBatch], pa.RecordBatch]
+    rows: DataFrame,
+    column: str,
+    schema: StructType | str,
+    handle: Callable[[pa.RecordBatch], pa.RecordBatch],
+    max_bytes: int = SLICE_BYTES,
+    max_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Apply `handle` to bounded slices of `rows` inside Spark's tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(handle, text_slices(batches, column))
+        return map(handle, text_slices(batches, column, max_bytes, max_rows))
 
     return rows.mapInArrow(run, schema)
 

@@ -13,6 +13,7 @@ first. Without labelled rows every text is `und`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import code_points, is_mark, letters_and_lower, map_texts, texts_of
+from touchline.llm.batches import code_points, is_mark, letters_and_lower, map_texts, text_slices, texts_of
 from touchline.llm.sampling import held_out, labelled_sample
 
 UNDETERMINED = "und"
@@ -33,6 +34,10 @@ REJECTION_SHARE = 0.25
 
 DIMENSIONS = 1 << 13
 
+# Text bytes and texts counted at once: each text takes a whole row of counts, however short it is.
+COUNTED_BYTES = 1 << 20
+COUNTED_TEXTS = 128
+
 
 def count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A row of hashed n-gram counts for each text, and each text's number of letters."""
@@ -95,11 +100,14 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray,
 def document_frequencies(rows: DataFrame, text: str) -> tuple[np.ndarray, int]:
     """In how many of all rows each hashed n-gram occurs, and the number of rows."""
 
-    def handle(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = (count_ngrams(texts_of(batch, text))[0] > 0).sum(axis=0)
-        return pa.record_batch({"slot": np.append(np.arange(DIMENSIONS), DIMENSIONS), "n": np.append(found, batch.num_rows)})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(DIMENSIONS + 1, np.int64)
+        for batch in text_slices(batches, text, COUNTED_BYTES, COUNTED_TEXTS):
+            found[:-1] += (count_ngrams(texts_of(batch, text))[0] > 0).sum(axis=0)
+            found[-1] += batch.num_rows
+        yield pa.record_batch({"slot": np.arange(DIMENSIONS + 1), "n": found})
 
-    found = map_texts(rows.select(text), text, "slot long, n long", handle).groupBy("slot").agg(F.sum("n").alias("n")).collect()
+    found = rows.select(text).mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(DIMENSIONS + 1)
     for slot, n in found:
         counts[slot] = n
@@ -118,7 +126,8 @@ def fit_languages(rows: DataFrame, key: str = "doc_id", text: str = "text", lang
         packed = [x.astype("<f2").tobytes() for x in unit(counts * idf)]
         return pa.record_batch({"lang": batch.column(language), "letters": letters, "vector": pa.array(packed, pa.binary())})
 
-    found = map_texts(sample, text, "lang string, letters double, vector binary", vectors).where("letters > 0").toArrow().to_pandas()
+    packed = map_texts(sample, text, "lang string, letters double, vector binary", vectors, COUNTED_BYTES, COUNTED_TEXTS)
+    found = packed.where("letters > 0").toArrow().to_pandas()
     languages, centroids, floors = [], [np.zeros((0, DIMENSIONS), np.float32)], []
     for name, group in found.sort_values(["lang", "vector"]).groupby("lang"):
         members = unit(np.stack([np.frombuffer(x, "<f2") for x in group.vector]).astype(np.float32))
@@ -139,7 +148,8 @@ def predict_languages(rows: DataFrame, model: LanguageModel, key: str = "doc_id"
         names, score, rejected = model.predict(texts_of(batch, text))
         return pa.record_batch({key: batch.column(key), "lang_pred": pa.array(names, pa.string()), "score": score, "rejected": rejected})
 
-    return map_texts(rows.select(key, text), text, f"`{key}` {kind}, lang_pred string, score double, rejected boolean", handle)
+    schema = f"`{key}` {kind}, lang_pred string, score double, rejected boolean"
+    return map_texts(rows.select(key, text), text, schema, handle, COUNTED_BYTES, COUNTED_TEXTS)
 
 
 def drop_unknown_languages(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -148,7 +158,7 @@ def drop_unknown_languages(rows: DataFrame, model: LanguageModel, text: str = "t
     def handle(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(~model.predict(texts_of(batch, text))[2]))
 
-    return map_texts(rows, text, rows.schema, handle)
+    return map_texts(rows, text, rows.schema, handle, COUNTED_BYTES, COUNTED_TEXTS)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

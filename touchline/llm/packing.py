@@ -30,7 +30,7 @@ CLOSING_ID = 2
 SENTENCE_CUT = 8  # price of a cut after a sentence, in tokens of padding
 INNER_CUT = 64  # price of a cut elsewhere
 STRETCH = 1 << 18  # tokens planned at once
-SLICE_BYTES = 8 << 20  # text tokenised at once; the more, the fewer words are looked up again
+SLICE_BYTES = 8 << 20  # text added to the stretch at once
 
 
 def plan_cuts(places: list[int], prices: list[int], window: int, last: bool) -> list[int]:
@@ -157,6 +157,7 @@ def pack_documents(
                 packer.add(name, np.append(ids, np.uint32(CLOSING_ID)))
             if packer.held() >= STRETCH:
                 yield pieces(packer, keys, last=False)
+            pa.default_memory_pool().release_unused()
         yield pieces(packer, keys, last=True)
 
     schema = f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"

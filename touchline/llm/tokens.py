@@ -12,7 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+from touchline.llm.batches import text_slices
+
+CACHED_WORDS = 200_000  # they stay in a worker's memory, also while it does other work
+ENCODED_BYTES = 2 << 20  # text bytes encoded at once
 _MARKS_AFTER_LETTER = r"""([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?%$*&#"')]+)$"""
 # Byte-level vocabularies write a visible byte as its own character, the n-th other one as character 256 + n.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
@@ -93,10 +96,13 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids."""
-        places, bounds, words = split_words(texts)
-        ids, ends = take_lists(*self.encode_words(words_of(words)), places)
-        cuts = ends[bounds].tolist()
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        found: list[np.ndarray] = []
+        for part in text_slices([pa.record_batch({"text": texts})], "text", ENCODED_BYTES, len(texts)):
+            places, bounds, words = split_words(part.column("text"))
+            ids, ends = take_lists(*self.encode_words(words_of(words)), places)
+            cuts = ends[bounds].tolist()
+            found += [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        return found
 
 
 @functools.lru_cache(maxsize=1)

@@ -27,6 +27,8 @@ from touchline.llm.sampling import held_out, labelled_sample
 TRAINING_DOCUMENTS = 1000
 TRAINING_CHARS = 20_000
 
+SCORED_BYTES = 1 << 19  # text bytes scored at once; their words' features take many times that
+
 _STEMS = range(3, 8)  # lengths of the word beginnings that serve as features beside the whole word
 _SENTENCE_ENDS = np.isin(np.arange(128), [ord(c) for c in ".!?\n"])
 _SEQUENCE_WORDS = 128
@@ -222,7 +224,8 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, key: str = "doc_id", t
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.record_batch({key: batch.column(key), "score": scores, "spans": pa.array(spans, span)})
 
-    return map_texts(rows.select(key, text), text, f"`{key}` {kind}, score double, spans array<struct<start:int,end:int>>", handle)
+    schema = f"`{key}` {kind}, score double, spans array<struct<start:int,end:int>>"
+    return map_texts(rows.select(key, text), text, schema, handle, SCORED_BYTES)
 
 
 def drop_toxic(rows: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -231,7 +234,7 @@ def drop_toxic(rows: DataFrame, model: ToxicityModel, text: str = "text", thresh
     def handle(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(model.score(texts_of(batch, text))[0] < threshold))
 
-    return map_texts(rows, text, rows.schema, handle)
+    return map_texts(rows, text, rows.schema, handle, SCORED_BYTES)
 
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, sf_dir: str) -> ToxicityModel:
